@@ -1 +1 @@
-"""airlens subpackage."""
+"""DataFrame operators and fitted state, each a composition of Spark built-ins."""

@@ -1 +1 @@
-"""airlens subpackage."""
+"""Readers of the stored tables, clean views and the holiday calendar."""

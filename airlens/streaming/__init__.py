@@ -1 +1 @@
-"""airlens subpackage."""
+"""Streaming jobs: incremental scoring of newly arriving rows with saved models."""
