@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup sides up to this many rows are broadcast; larger ones take a shuffle join.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 50_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` itself.
 
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even on a
-    large input.
+    Fitted lookups (medians per month, rates per month and weekday, holiday
+    keys) are small but can be costly to compute, so a small one is
+    materialised once as a local relation and broadcast from there: the check
+    and the join do not compute it twice. Reading stops after ``max_rows + 1``
+    rows, so the check stays cheap on a large input, which then takes a
+    regular shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
