@@ -115,5 +115,5 @@ STANDARD_SCALE_SQL = with_ctes(CLEAN_READINGS, CLEAN_SCORING) + (
 def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each reading of the rows to score through its training distribution to a normal score."""
     knots = encoding.fit_quantile_normal(clean_readings(spark, data_dir), READINGS)
-    scoring = clean_scoring_rows(spark, data_dir)
-    return scoring.select("id", *[encoding.quantile_normalized(c, knots[c]).alias(c) for c in READINGS])
+    scoring = clean_scoring_rows(spark, data_dir).select("id", *READINGS)
+    return encoding.with_quantile_normal(scoring, knots).select("id", *READINGS)

@@ -164,7 +164,8 @@ def test_quantile_normal_against_numpy(spark):
     train.loc[::17, "x"] = np.nan
     score = pd.DataFrame({"x": [0.01, 0.5, 1.0, 3.0, 500.0, np.nan]})
     knots = encoding.fit_quantile_normal(spark.createDataFrame(train), ["x"])["x"]
-    got = [r.z for r in spark.createDataFrame(score).select(encoding.quantile_normalized("x", knots).alias("z")).collect()]
+    scored = encoding.with_quantile_normal(spark.createDataFrame(score), {"x": knots}, suffix="_z")
+    got = [r.x_z for r in scored.collect()]
     xs = np.sort(train.x.dropna().to_numpy())
     for x, z in zip(score.x, got):
         if np.isnan(x):
@@ -238,3 +239,18 @@ def test_rates_on_fixture(spark):
     assert got["2_Monday"].out_nonout_ratio is None and got["2_Monday"].has_outlier_proba == 1.0
     assert got["2_Tuesday"].n_rows == 0 and got["2_Tuesday"].has_outlier_proba == 0.0
     assert sum(r.global_has_outlier_proba for r in got.values()) == pytest.approx(2 / 7)
+
+
+def test_quantile_normal_with_tied_knots_matches_two_sided_interpolation(spark):
+    rng = np.random.default_rng(2)
+    train = np.concatenate([np.zeros(400), rng.exponential(size=600)])
+    knots = encoding.fit_quantile_normal(spark.createDataFrame([(float(v),) for v in train], "x double"), ["x"])["x"]
+    xs = np.asarray(knots)
+    refs = np.linspace(0, 1, len(xs))
+    score = [-1.0, 0.0, 0.3, 1.0, 2.5, 50.0]
+    scored = encoding.with_quantile_normal(spark.createDataFrame([(v,) for v in score], "x double"), {"x": knots}, "_z")
+    got = [r.x_z for r in scored.collect()]
+    for x, z in zip(score, got):
+        f = 0.5 * (np.interp(x, xs, refs) - np.interp(-x, -xs[::-1], -refs[::-1]))
+        f = min(max(f, 1e-7), 1 - 1e-7)
+        assert z == pytest.approx(statistics.NormalDist().inv_cdf(f), abs=1e-6)
