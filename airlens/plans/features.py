@@ -78,19 +78,29 @@ class FeatureState:
 
 
 def fit_feature_state(train: DataFrame, calendar: DataFrame, max_missing_pct: float = 2.0) -> FeatureState:
-    """Learn every piece of feature state from training rows that carry a target."""
-    fences = outlier_ops.fit_fences(train, TARGET)
-    decisions = imputation.sparse_column_decisions(train, READINGS, max_missing_pct).collect()
-    kept = [r.column_name for r in decisions if r.kept]
-    return FeatureState(
-        fences=fences,
-        rates=fit_outlier_rates(train).select("month_day", *outlier_ops.RATE_COLUMNS),
-        holidays=holiday_keys(calendar),
-        indicator_columns=imputation.columns_with_nulls(train, READINGS),
-        kept_readings=kept,
-        monthly_medians=imputation.group_medians(train, "month", READINGS),
-        overall_medians=imputation.global_medians(train, READINGS),
-    )
+    """Learn every piece of feature state from training rows that carry a target.
+
+    The state takes several passes over the training rows, so they are kept
+    (memory, spilling to disk) for the fit instead of being read and
+    deduplicated again for every pass.
+    """
+    train = train.persist()
+    try:
+        fences = outlier_ops.fit_fences(train, TARGET)
+        decisions = imputation.sparse_column_decisions(train, READINGS, max_missing_pct).collect()
+        kept = [r.column_name for r in decisions if r.kept]
+        rates = fit_outlier_rates(train).select("month_day", *outlier_ops.RATE_COLUMNS)
+        return FeatureState(
+            fences=fences,
+            rates=broadcast_if_small(rates),
+            holidays=broadcast_if_small(holiday_keys(calendar)),
+            indicator_columns=imputation.columns_with_nulls(train, READINGS),
+            kept_readings=kept,
+            monthly_medians=broadcast_if_small(imputation.group_medians(train, "month", READINGS)),
+            overall_medians=imputation.global_medians(train, READINGS),
+        )
+    finally:
+        train.unpersist()
 
 
 def apply_features(df: DataFrame, state: FeatureState, with_target: bool) -> DataFrame:
