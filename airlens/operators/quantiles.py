@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions.cleaning import nan_to_null
+
 _W = "_qw"
 _CUM = "_qcum"
 _N = "_qn"
@@ -176,6 +178,6 @@ def column_quantiles(
 
 def unpivot_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``(keys, column_name, value)`` rows for the non-null values of ``columns``."""
-    cast = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
+    cast = df.select(*keys, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
     long = cast.unpivot(list(keys), list(columns), "column_name", "value")
     return long.where(F.col("value").isNotNull())

@@ -254,3 +254,14 @@ def test_quantile_normal_with_tied_knots_matches_two_sided_interpolation(spark):
         f = 0.5 * (np.interp(x, xs, refs) - np.interp(-x, -xs[::-1], -refs[::-1]))
         f = min(max(f, 1e-7), 1 - 1e-7)
         assert z == pytest.approx(statistics.NormalDist().inv_cdf(f), abs=1e-6)
+
+
+def test_csv_round_trip_turns_nan_into_null(spark, tmp_path):
+    from airlens.sources.csv import read_csv, read_typed_csv, write_csv
+
+    df = spark.createDataFrame([("a", 1.5), ("b", float("nan")), ("c", None)], "id string, v double")
+    write_csv(df, str(tmp_path / "t"))
+    back = {r.id: r.v for r in read_csv(spark, str(tmp_path / "t")).collect()}
+    assert back == {"a": 1.5, "b": None, "c": None}
+    typed = read_typed_csv(spark, str(tmp_path / "t"), ["id", "v"]).collect()
+    assert sorted((r.v for r in typed), key=lambda v: (v is None, v)) == [1.5, None, None]

@@ -174,3 +174,11 @@ def test_streaming_scores_each_id_once(spark, small_dir):
     query.awaitTermination(300)
     scored = spark.read.parquet(out)
     assert scored.count() == raw.select("id").distinct().count() == scored.select("id").distinct().count()
+
+
+def test_search_on_saved_folds_reads_the_export(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="saved-"), "f")
+    splits.export_folds(spark, small_dir, out)
+    result = models.search_saved_folds(spark, out, n_trials=1, n_folds_used=2).collect()
+    assert len(result) == 1 and result[0].n_folds == 2 and result[0].n_scored == 2
+    assert result[0].cv_rmse is not None and math.isfinite(result[0].cv_rmse)
