@@ -265,3 +265,27 @@ def test_csv_round_trip_turns_nan_into_null(spark, tmp_path):
     assert back == {"a": 1.5, "b": None, "c": None}
     typed = read_typed_csv(spark, str(tmp_path / "t"), ["id", "v"]).collect()
     assert sorted((r.v for r in typed), key=lambda v: (v is None, v)) == [1.5, None, None]
+
+
+def test_pearson_pairs_match_pairwise_complete_pandas(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"a": 1e9 + rng.normal(size=400), "b": rng.normal(size=400), "c": rng.normal(size=400)})
+    pdf["b"] = pdf["b"] + 1e-3 * (pdf["a"] - 1e9)
+    pdf.loc[rng.choice(400, 90, replace=False), "a"] = np.nan
+    pdf.loc[rng.choice(400, 70, replace=False), "b"] = np.nan
+    # c is constant on the rows where d is present, so (c, d) has no correlation
+    pdf["d"] = np.where(np.arange(400) % 3 == 0, 1.0, np.nan)
+    pdf.loc[pdf["d"].notna(), "c"] = 2.5
+    df = spark.createDataFrame(pdf).repartition(5)
+    pairs = [(x, y) for x in "abcd" for y in "abcd" if x != y]
+    got = {(r.col_a, r.col_b): (r.n_pairs, r.r) for r in correlation.pearson_pairs(df, pairs).collect()}
+    for x, y in pairs:
+        both = pdf[x].notna() & pdf[y].notna()
+        assert got[(x, y)][0] == int(both.sum())
+        if "d" in (x, y):
+            assert got[(x, y)][1] is None
+            continue
+        # two-pass formula on the complete rows: pandas' own corr loses digits to the 1e9 offset
+        u = pdf.loc[both, x].to_numpy() - pdf.loc[both, x].mean()
+        v = pdf.loc[both, y].to_numpy() - pdf.loc[both, y].mean()
+        assert got[(x, y)][1] == pytest.approx((u * v).sum() / np.sqrt((u * u).sum() * (v * v).sum()), abs=1e-12)
