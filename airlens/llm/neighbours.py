@@ -12,7 +12,7 @@ projected distance is too large for a better vector: the chi-square test at
 ``CONFIDENCE``. The k-th best found so far then tells which other cells can
 hold a better one, and the query visits those in the same way.
 
-The tree's cuts are fitted on at most ``SAMPLE`` vectors; every vector is
+The tree's cuts are fitted on a hashed sample of about ``SAMPLE`` vectors; every vector is
 indexed. Cells with many vectors, equal ones among them, are searched in blocks
 of bounded size. Null and zero vectors, those with null or non-finite
 components and those of an unusual length take no part. With fewer candidates
@@ -151,7 +151,9 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = NEAR
     count, largest = rows.agg(F.count("*"), F.max(squared)).first()
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = np.array([r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()])
+    one_in = partitions_for(count, SAMPLE)
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(one_in)) == 0).select("vector").limit(2 * SAMPLE).collect()
+    sample = np.array([r["vector"] for r in drawn]).reshape(len(drawn), -1)
     tree = ProjectionTree.fit(sample, math.sqrt(largest), min(MAX_CELLS, partitions_for(count, CELL_VECTORS)))
     limit = chi_square_quantile(CONFIDENCE, DIMENSIONS)
 
