@@ -9,7 +9,7 @@ is cut into shards of equal length. A group of equal texts that a cut would
 split moves whole to the shard where it starts, unless it holds more than
 ``WHOLE_GROUP`` of a shard.
 
-The sample has at most ``SAMPLE`` keys whatever the size of the input; it only
+The sample has about ``SAMPLE`` keys whatever the size of the input; it only
 steers how work is dealt, never which shard a record gets. Null texts have no
 bytes; null ids and repeated rows are placed like all others.
 """
@@ -31,16 +31,12 @@ WHOLE_GROUP = 0.01
 def splitters(records: DataFrame, ranges: int, sample: int = SAMPLE) -> list[int]:
     """Keys that cut ``(key, size)`` records into ``ranges`` of about equal bytes.
 
-    Each record draws ``-ln(u) / size``; the smallest draws are a sample in
-    which a record's chance follows its size.
+    A record enters the sample when its draw ``-ln(u) / size`` is below a limit
+    set for about ``sample`` records in all, so its chance follows its size.
     """
-    drawn = (
-        records.select("key", (-F.log(F.lit(1.0) - F.rand(17)) / F.col("size")).alias("draw"))
-        .orderBy("draw")
-        .limit(sample)
-        .select("key")
-        .collect()
-    )
+    total = records.agg(F.sum("size")).first()[0] or 1
+    draw = -F.log(F.lit(1.0) - F.rand(17)) / F.col("size")
+    drawn = records.where(draw < sample / total).select("key").collect()
     keys = sorted(row["key"] for row in drawn)
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
