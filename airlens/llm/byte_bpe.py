@@ -44,8 +44,8 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: What the pattern's ``\\s`` stands for.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Chunks each task remembers; at about 200 bytes each this bounds the cache to some 100 MB.
-CACHED_CHUNKS = 500_000
+#: Chunks each task remembers; at about 200 bytes each this bounds the cache to some 60 MB.
+CACHED_CHUNKS = 300_000
 
 
 def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
@@ -171,7 +171,7 @@ def _encoder(ranks_file: bytes) -> BlockEncoder:
     return BlockEncoder(parse_ranks(ranks_file))
 
 
-def blocks(rows: Iterable[tuple], chars: int = 8_000_000) -> Iterator[list[tuple]]:
+def blocks(rows: Iterable[tuple], chars: int = 3_000_000) -> Iterator[list[tuple]]:
     """Group ``(key, text)`` rows into blocks of about ``chars`` characters."""
     held, size = [], 0
     for row in rows:
