@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from airlens.llm.common import in_batches, partitions_for, read_documents, texts_of
 
 SAMPLES = 64
-RANGE_RECORDS = 100_000
+RANGE_RECORDS = 20_000
 LEAST_RANGES = 64
+MOST_RANGES = 20_000
 #: Weighted words each task remembers; at 400 bytes each this bounds the cache to some 80 MB.
 CACHED_TERMS = 200_000
 TABLE_BITS = 14
@@ -144,7 +145,7 @@ def beside_next(docs: DataFrame, range_records: int = RANGE_RECORDS) -> DataFram
     """
     keyed = texts_of(docs)
     count = keyed.count()
-    ranges = partitions_for(count, range_records, at_least=LEAST_RANGES)
+    ranges = min(MOST_RANGES, partitions_for(count, range_records, at_least=LEAST_RANGES))
     shares = [i / ranges for i in range(1, ranges)]
     cuts = keyed.agg(F.percentile_approx("doc_id", shares, 10 * ranges).alias("cuts")).first()["cuts"]
     bounds = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<bigint>")
