@@ -193,10 +193,10 @@ def without_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray
     """
     columns = docs.columns
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    ranges = partitions_for(chars, BLOCK_CHARS)
+    homes, ranges = partitions_for(chars, BLOCK_CHARS), partitions_for(chars, 4 * BLOCK_CHARS)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     keyed = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(ranges)).cast("int").alias("_home"), key.alias("_id"), *map(F.col, columns)
+        F.pmod(F.xxhash64("doc_id"), F.lit(homes)).cast("int").alias("_home"), key.alias("_id"), *map(F.col, columns)
     )
     texts = keyed.select("_home", "_id", F.coalesce("text", F.lit("")).alias("text"))
 
