@@ -12,7 +12,7 @@ Registers are cut into bands; texts that agree in a whole band share a bucket.
 Every bucket names a leader, all other texts of the bucket are compared with it
 by exact multiset overlap, and texts found similar join one class. The leader
 then leaves the bucket, and buckets that still hold different classes go
-another round with twice as many leaders. No pair of different classes in a
+another round with eight times as many leaders. No pair of different classes in a
 bucket is left out, yet a bucket of copies is done after one round.
 
 Equal texts form one class from the start, null and empty texts among them, and
@@ -183,7 +183,7 @@ def similar_classes(signed: DataFrame, texts: DataFrame, similarity: float = SIM
         members = materialise(left.join(open_buckets, "bucket").select("bucket", "node"))
         if members.isEmpty():
             return labels
-        leaders *= 2
+        leaders *= 8
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
