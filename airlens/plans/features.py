@@ -90,6 +90,7 @@ def fit_feature_state(train: DataFrame, calendar: DataFrame, max_missing_pct: fl
         decisions = imputation.sparse_column_decisions(train, READINGS, max_missing_pct).collect()
         kept = [r.column_name for r in decisions if r.kept]
         rates = fit_outlier_rates(train).select("month_day", *outlier_ops.RATE_COLUMNS)
+        rates = fill_undefined_rates(rates)
         return FeatureState(
             fences=fences,
             rates=broadcast_if_small(rates),
@@ -103,6 +104,12 @@ def fit_feature_state(train: DataFrame, calendar: DataFrame, max_missing_pct: fl
         train.unpersist()
 
 
+def fill_undefined_rates(rates: DataFrame) -> DataFrame:
+    """Give a key whose rows are all outliers, and whose odds are undefined, the largest odds seen."""
+    largest = rates.agg(*(F.max(c).alias(c) for c in outlier_ops.RATE_COLUMNS)).first()
+    return rates.fillna({c: largest[c] for c in outlier_ops.RATE_COLUMNS if largest[c] is not None})
+
+
 def apply_features(df: DataFrame, state: FeatureState, with_target: bool) -> DataFrame:
     """The model-ready table for ``df``; the target and its outlier flag only when asked."""
     out = add_calendar_features(df)

@@ -75,12 +75,10 @@ def export_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def write_fold_manifest(spark: SparkSession, rows_path: str, k: int, manifest_path: str) -> None:
-    """One manifest row per fold: its number, test path and training paths."""
-    parts = {i: f"{rows_path}/fold={i}" for i in range(1, k + 1)}
-    entries = [
-        (i, parts[i], json.dumps([parts[j] for j in range(1, k + 1) if j != i]), rows_path)
-        for i in range(1, k + 1)
-    ]
+    """One manifest row per fold that has rows: its number, test path and training paths."""
+    written = {r["fold"] for r in spark.read.parquet(rows_path).select("fold").distinct().collect()}
+    parts = {i: f"{rows_path}/fold={i}" for i in range(1, k + 1) if i in written}
+    entries = [(i, parts[i], json.dumps([parts[j] for j in parts if j != i]), rows_path) for i in parts]
     manifest = spark.createDataFrame(entries, "fold int, test_path string, train_paths string, rows_path string")
     manifest.withColumn("train_paths", F.from_json("train_paths", "array<string>")).coalesce(1).write.mode(
         "errorifexists"

@@ -1,11 +1,10 @@
 """Incremental scoring: rows to score arrive as Parquet files and are scored as they come.
 
 The stream reads new files in a folder, cleans them like the batch clean view
-(NaN as null, tidy place names), drops an id seen again within the watermark,
-and appends ``id, pm2_5`` predictions of a saved submission model. The
-watermark bounds the deduplication state: ids are remembered for
-``dedup_window`` of event time (the observation date), so state does not grow
-with the stream.
+(NaN as null, tidy place names), leaves out ids that an earlier batch has
+scored, and writes ``id, pm2_5`` predictions of a saved submission model. What
+has been scored is read from the output itself, so a row counts however late it
+comes, and a batch that is retried adds only what its first try has not written.
 """
 
 from __future__ import annotations
@@ -21,11 +20,14 @@ from airlens.schema import PLACE_COLUMNS, SCORING_COLUMNS
 from airlens.session import new_output_dir
 
 
+OUTPUT_SCHEMA = "id string, pm2_5 double"
+
+
 def scoring_schema() -> StructType:
     return StructType.fromDDL(", ".join(f"{c} {t}" for c, t in SCORING_COLUMNS))
 
 
-def clean_stream(rows: DataFrame, dedup_window: str) -> DataFrame:
+def clean_rows(rows: DataFrame) -> DataFrame:
     exprs = []
     for c, t in SCORING_COLUMNS:
         if t == "double":
@@ -34,8 +36,7 @@ def clean_stream(rows: DataFrame, dedup_window: str) -> DataFrame:
             exprs.append(tidy_place(c).alias(c))
         else:
             exprs.append(F.col(c))
-    cleaned = rows.select(*exprs).withColumn("_event_time", F.col("date").cast("timestamp"))
-    return cleaned.withWatermark("_event_time", dedup_window).dropDuplicatesWithinWatermark(["id"])
+    return rows.select(*exprs)
 
 
 def start_scoring_stream(
@@ -44,18 +45,20 @@ def start_scoring_stream(
     model_dir: str,
     output_dir: str,
     checkpoint_location: str | None = None,
-    dedup_window: str = "60 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score files arriving under ``input_dir`` with the model saved in ``model_dir``."""
     model = load_submission_model(spark, model_dir)
     checkpoint_location = checkpoint_location or new_output_dir(spark, "scoring-stream-checkpoint")
     rows = spark.readStream.schema(scoring_schema()).parquet(input_dir)
-    cleaned = clean_stream(rows, dedup_window).drop("_event_time")
+    nothing = spark.createDataFrame([], OUTPUT_SCHEMA)
+    nothing.write.mode("append").parquet(output_dir)  # there is always an output to read
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        submission_rows(model.predict(batch)).write.mode("append").parquet(output_dir)
+        scored = batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(output_dir).select("id")
+        new = batch.dropDuplicates(["id"]).join(scored, "id", "left_anti")
+        submission_rows(model.predict(new)).write.mode("append").parquet(output_dir)
 
-    writer = cleaned.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_location)
+    writer = clean_rows(rows).writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -165,13 +165,11 @@ def test_streaming_scores_each_id_once(spark, small_dir):
     submission.fit_submission_model(training_rows(spark, small_dir), model_dir)
     raw = spark.read.parquet(os.path.join(small_dir, "scoring_rows.parquet"))
     incoming = os.path.join(root, "incoming")
-    halves = raw.randomSplit([0.5, 0.5], seed=3)
-    for half in halves:
-        half.write.mode("append").parquet(incoming)
-    raw.limit(5).write.mode("append").parquet(incoming)  # repeated rows arriving again
     out = os.path.join(root, "scored")
-    query = start_scoring_stream(spark, incoming, model_dir, out, os.path.join(root, "ckpt"))
-    query.awaitTermination(300)
+    late = raw.date < "2023-08-01"
+    for part in (raw.where(~late), raw.where(late), raw.limit(5)):  # old dates come second, repeats last
+        part.write.mode("append").parquet(incoming)
+        start_scoring_stream(spark, incoming, model_dir, out, os.path.join(root, "ckpt")).awaitTermination(300)
     scored = spark.read.parquet(out)
     assert scored.count() == raw.select("id").distinct().count() == scored.select("id").distinct().count()
 
@@ -179,6 +177,27 @@ def test_streaming_scores_each_id_once(spark, small_dir):
 def test_search_on_saved_folds_reads_the_export(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="saved-"), "f")
     splits.export_folds(spark, small_dir, out)
-    result = models.search_saved_folds(spark, out, n_trials=1, n_folds_used=2).collect()
+    result = models.search_saved_folds(spark, out, n_trials=1, n_folds_used=2, n_estimators=20).collect()
     assert len(result) == 1 and result[0].n_folds == 2 and result[0].n_scored == 2
     assert result[0].cv_rmse is not None and math.isfinite(result[0].cv_rmse)
+
+
+def test_fold_export_with_fewer_rows_than_folds(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="few-")
+    raw = spark.read.parquet(os.path.join(small_dir, "readings.parquet")).where("pm2_5 is not null")
+    raw.dropDuplicates(["id"]).orderBy("id").limit(12).write.parquet(os.path.join(root, "readings.parquet"))
+    assert splits.export_folds(spark, root, os.path.join(root, "folds")).count() == 12
+
+
+def test_keys_with_undefined_odds_get_the_largest(spark):
+    rows = spark.createDataFrame([(1, 0.5, 0.1), (2, None, 1.0)], "month_day int, out_nonout_ratio double, has_outlier_proba double")
+    for c in features.outlier_ops.RATE_COLUMNS:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(0.2))
+    assert [r.out_nonout_ratio for r in features.fill_undefined_rates(rows).orderBy("month_day").collect()] == [0.5, 0.5]
+
+
+def test_fit_layout_follows_from_the_rows_alone(spark):
+    rows = spark.range(500).selectExpr("cast(id as string) as id", "id % 7 as x")
+    layout = lambda df: m.partitioned_for_fit(df).withColumn("p", F.spark_partition_id()).collect()
+    assert layout(rows.repartition(3)) == layout(rows.orderBy(F.rand(1)).repartition(5))
