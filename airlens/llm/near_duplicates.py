@@ -12,7 +12,8 @@ Registers are cut into bands; texts that agree in a whole band share a bucket.
 Every bucket names a leader, all other texts of the bucket are compared with it
 by exact multiset overlap, and texts found similar join one class. The leader
 then leaves the bucket, and buckets that still hold different classes go
-another round with eight times as many leaders. No pair of different classes in a
+another round with eight times as many leaders, or with all texts as leaders
+once there are no more texts than that. No pair of different classes in a
 bucket is left out, yet a bucket of copies is done after one round.
 
 Equal texts form one class from the start, null and empty texts among them, and
@@ -36,6 +37,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 5
+#: Shingles and texts whose signatures are drawn in one go; they bound a task's scratch memory.
+SIGNED_TOGETHER = 20_000
+BAGS_TOGETHER = 64
 
 
 def shingles(names: np.ndarray) -> np.ndarray:
@@ -43,8 +47,13 @@ def shingles(names: np.ndarray) -> np.ndarray:
     return stretch_names(names, min(SHINGLE, len(names))) if len(names) else names
 
 
-def bag_min_hash(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """Signature of a multiset: 32 bits of each register's earliest point."""
+def bag_min_hash(items: np.ndarray, weights: np.ndarray, bags: np.ndarray, registers: int) -> np.ndarray:
+    """Signatures of several multisets at once: 32 bits of each register's earliest point.
+
+    ``bags`` numbers the multiset of every item, from 0 and in ascending order.
+    A signature depends on its own multiset alone: times are summed point by
+    point, so they come out the same whatever is drawn together.
+    """
     levels = np.ceil(np.log2(weights)).astype(np.int64) + 1  # intervals that a weight reaches
     owner = np.repeat(np.arange(len(items)), levels)
     level = np.arange(len(owner)) - np.repeat(np.cumsum(levels) - levels, levels)
@@ -52,22 +61,36 @@ def bag_min_hash(items: np.ndarray, weights: np.ndarray, registers: int) -> np.n
     width = np.where(level == 0, 1.0, low)
     seed = mixed(items[owner] + level.astype(np.uint64) * FACTOR)
     reach = (weights[owner] - low) / width
+    bag = bags[owner]
     time = np.zeros(len(owner))
     drawn = 0
-    earliest = np.full(registers, np.inf)
+    earliest = np.full((bags[-1] + 1) * registers, np.inf)
     while len(seed):
-        steps = max(1, 4 * registers // len(seed))
+        steps = max(1, 4 * registers // int(np.bincount(bag).max()))
         numbers = np.arange(drawn + 1, drawn + steps + 1, dtype=np.uint64) * FACTOR
         bits = mixed(seed[:, None] ^ numbers)
-        gaps = -np.log(((bits >> np.uint64(32)).astype(np.float64) + 0.5) * 2.0**-32)
-        times = time[:, None] + np.cumsum(gaps / width[:, None], axis=1)
+        gaps = -np.log(((bits >> np.uint64(32)).astype(np.float64) + 0.5) * 2.0**-32) / width[:, None]
+        gaps[:, 0] += time
+        times = np.cumsum(gaps, axis=1)
         counts = (bits & np.uint64(0xFFFF)).astype(np.float64) * 2.0**-16 < reach[:, None]
-        at = ((bits >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64) % registers
+        at = ((bits >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64) % registers + bag[:, None] * registers
         np.minimum.at(earliest, at[counts], times[counts])
         time, drawn = times[:, -1], drawn + steps
-        going = time < earliest.max()
-        seed, width, reach, time = seed[going], width[going], reach[going], time[going]
-    return (mixed(earliest.view(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+        going = time < earliest.reshape(-1, registers).max(axis=1)[bag]
+        seed, width, reach, time, bag = seed[going], width[going], reach[going], time[going], bag[going]
+    return (mixed(earliest.view(np.uint64)) >> np.uint64(32)).astype(np.uint32).reshape(-1, registers)
+
+
+def bucket_names(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One row of bucket names, a name per band, for every ``(items, counts)`` multiset."""
+    items, counts = (np.concatenate(part) for part in zip(*bags))
+    numbers = np.repeat(np.arange(len(bags)), [len(bag) for bag, _ in bags])
+    registers = bag_min_hash(items, counts.astype(np.float64), numbers, BANDS * BAND_REGISTERS)
+    rows = registers.astype(np.uint64).reshape(len(bags), BANDS, BAND_REGISTERS)
+    names = np.tile(np.arange(BANDS, dtype=np.uint64) * FACTOR, (len(bags), 1))
+    for i in range(BAND_REGISTERS):
+        names = mixed(names * FACTOR + rows[:, :, i])
+    return names.view(np.int64)
 
 
 def signatures(texts: DataFrame) -> DataFrame:
@@ -76,20 +99,19 @@ def signatures(texts: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordNames()
-        bands = np.arange(BANDS, dtype=np.uint64) * FACTOR
         for batch in batches:
-            buckets = []
-            for text in batch.column(2):
+            buckets: list = [[]] * batch.num_rows
+            at, bags, held = [], [], 0
+            for i, text in enumerate(batch.column(2)):
                 bag, counts = np.unique(shingles(words.of(text.as_py())), return_counts=True)
-                if not len(bag):
-                    buckets.append([])
-                    continue
-                registers = bag_min_hash(bag, counts.astype(np.float64), BANDS * BAND_REGISTERS)
-                rows = registers.astype(np.uint64).reshape(BANDS, BAND_REGISTERS)
-                name = bands.copy()
-                for i in range(BAND_REGISTERS):
-                    name = mixed(name * FACTOR + rows[:, i])
-                buckets.append(name.view(np.int64))
+                if len(bag):
+                    at.append(i)
+                    bags.append((bag, counts))
+                    held += len(bag)
+                if bags and (held >= SIGNED_TOGETHER or len(bags) >= BAGS_TOGETHER or i == batch.num_rows - 1):
+                    for row, names in zip(at, bucket_names(bags)):
+                        buckets[row] = names
+                    at, bags, held = [], [], 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(buckets, pa.list_(pa.int64()))], schema=schema
             )
@@ -119,25 +141,27 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(name, "copy long, parts array<int>")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``(node, label)`` of every linked node; the label is the smallest node it is connected to.
+def tightened(edges: DataFrame) -> DataFrame:
+    """Edges ``a > b`` that connect the same nodes over shorter ways.
 
-    Alternates two steps that hang each node's larger, then its smaller
-    neighbours below the smallest one, until nothing changes.
+    Hangs each node's larger, then its smaller neighbours below the smallest one.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
+    smaller = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    return materialise(smaller.where("a != b").distinct())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` of every linked node; the label is the smallest node it is connected to."""
     before = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        edges = materialise(smaller.where("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-        before = now
+        edges, before = tightened(edges), now
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -155,15 +179,15 @@ def similar_classes(signed: DataFrame, texts: DataFrame, similarity: float = SIM
     """``(node, label)`` of all text hashes that are similar to another text."""
     one_each = signed.groupBy("copy").agg(F.first("buckets").alias("buckets"))
     rows = one_each.select(F.col("copy").alias("node"), F.explode("buckets").alias("bucket"))
-    crowded = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialise(rows.join(crowded, "bucket").select("bucket", "node"))
+    crowded = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialise(rows.join(crowded, "bucket").select("bucket", "node", "size"))
     searched = members.select(F.col("node").alias("copy")).distinct()
     sets = materialise(shingle_sets(texts.join(searched, "copy").dropDuplicates(["copy"]).select("copy", "text")))
 
-    links, labels, leaders = None, None, 1
+    edges, labels, leaders = None, None, 1
     while True:
         order = F.struct(F.xxhash64("node", F.lit(leaders)), "node")
-        slot = F.pmod(F.xxhash64("node", F.lit(-leaders)), F.lit(leaders))
+        slot = F.when(F.col("size") <= leaders, F.col("node")).otherwise(F.pmod(F.xxhash64("node", F.lit(-leaders)), F.lit(leaders)))
         leading = members.groupBy("bucket", slot.alias("slot")).agg(F.min(order)["node"].alias("leader"))
         compared = members.join(leading.select("bucket", "leader"), "bucket").where("node != leader")
         pairs = compared.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -172,17 +196,20 @@ def similar_classes(signed: DataFrame, texts: DataFrame, similarity: float = SIM
             pairs = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
             same = F.coalesce("of_a", "a") == F.coalesce("of_b", "b")
             pairs = pairs.where(~same).select("a", "b")
-        found = materialise(similar_pairs(pairs, sets, similarity))
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
+        found = similar_pairs(pairs, sets, similarity).select(F.col("b").alias("a"), F.col("a").alias("b"))
+        # One step is enough here: labels that are not final yet only leave more pairs to compare.
+        edges = tightened(materialise(found if edges is None else edges.unionByName(found)))
+        labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
 
         left = members.join(leading.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         known = left.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed_buckets = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        open_buckets = mixed_buckets.where("low != high").select("bucket")
-        members = materialise(left.join(open_buckets, "bucket").select("bucket", "node"))
+        mixed_buckets = known.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")
+        )
+        open_buckets = mixed_buckets.where("low != high").select("bucket", "size")
+        members = materialise(left.drop("size").join(open_buckets, "bucket").select("bucket", "node", "size"))
         if members.isEmpty():
-            return labels
+            return components(edges)
         leaders *= 8
 
 

@@ -133,11 +133,18 @@ def test_bag_min_hash_estimates_weighted_jaccard():
     for _ in range(200):
         items = draw.integers(0, 2**62, 40).astype(np.uint64)
         one, two = draw.integers(1, 9, (2, 40)).astype(float)
-        a, b = (near_duplicates.bag_min_hash(items, w, 100) for w in (one, two))
-        misses.append((a == b).mean() - np.minimum(one, two).sum() / np.maximum(one, two).sum())
+        both = near_duplicates.bag_min_hash(np.tile(items, 2), np.r_[one, two], np.repeat([0, 1], 40), 100)
+        misses.append((both[0] == both[1]).mean() - np.minimum(one, two).sum() / np.maximum(one, two).sum())
     assert abs(np.mean(misses)) < 0.015
 
 
+def test_bucket_names_do_not_depend_on_what_is_signed_together():
+    draw = np.random.default_rng(6)
+    bags = [(draw.integers(0, 2**62, n).astype(np.uint64), draw.integers(1, 5, n)) for n in (1, 3, 700, 40, 2)]
+    alone = np.concatenate([near_duplicates.bucket_names([bag]) for bag in bags])
+    assert (near_duplicates.bucket_names(bags) == alone).all()
+
+
 def test_fingerprints_estimate_generalised_jaccard(docs):
     prints = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs).collect()}
     assert prints[1] == prints[2] and prints[4] == prints[5] and len(prints) == len(corpus())
