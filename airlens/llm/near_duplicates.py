@@ -10,11 +10,11 @@ one or two points.
 
 Registers are cut into bands; texts that agree in a whole band share a bucket.
 Every bucket names a leader, all other texts of the bucket are compared with it
-by exact multiset overlap, and texts found similar join one class. The leader
-then leaves the bucket, and buckets that still hold different classes go
-another round with eight times as many leaders, or with all texts as leaders
-once there are no more texts than that. No pair of different classes in a
-bucket is left out, yet a bucket of copies is done after one round.
+by exact multiset overlap, and texts found similar join one class. That settles
+a bucket of copies. In the buckets that still hold several classes, each text
+outside the leader's class is then compared with all texts of the bucket, in
+blocks of at most ``BLOCK_TEXTS`` by ``BLOCK_TEXTS``. So no pair of different
+classes in a bucket is left out, and no task holds a whole large bucket.
 
 Equal texts form one class from the start, null and empty texts among them, and
 only one of them takes part in the search. Texts of fewer than five words are
@@ -40,6 +40,9 @@ BAND_REGISTERS = 5
 #: Shingles and texts whose signatures are drawn in one go; they bound a task's scratch memory.
 SIGNED_TOGETHER = 20_000
 BAGS_TOGETHER = 64
+#: Texts on either side of one comparison of blocks, and shingles compared in one go.
+BLOCK_TEXTS = 1_000
+BLOCK_SHINGLES = 2_048
 
 
 def shingles(names: np.ndarray) -> np.ndarray:
@@ -175,42 +178,88 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return joined.where(common >= similarity * (sizes - common)).select("a", "b")
 
 
+def overlaps(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many members each of the sets numbered ``rows`` shares with every set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, member, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[member]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(rows), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_SHINGLES):
+        start, end = np.searchsorted(column, [low, low + BLOCK_SHINGLES])
+        held = np.zeros((len(sets), BLOCK_SHINGLES), np.float32)
+        held[owner[start:end], column[start:end] - low] = 1
+        common += held[rows] @ held.T
+    return common.astype(np.float64)
+
+
+def links_in_block(block: pa.Table, similarity: float) -> pa.Table:
+    """``(a, b)`` links between the labels of a block's similar texts; no more of them than texts."""
+    labels = block.column("label").to_numpy()
+    rows = np.flatnonzero(block.column("odd_block").to_numpy() == block.column("row_block").to_numpy())
+    sets = [parts.values.to_numpy() for parts in block.column("parts")]
+    sizes = np.array([len(s) for s in sets])
+    common = overlaps(sets, rows)
+    near = common >= similarity * (sizes[rows][:, None] + sizes - common)
+    first, second = np.nonzero(near & (labels[rows][:, None] != labels))
+    parent: dict[int, int] = {}
+
+    def root(label: int) -> int:
+        while label in parent:
+            label = parent[label]
+        return label
+
+    for a, b in set(zip(labels[rows[first]].tolist(), labels[second].tolist())):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    return pa.table({"a": pa.array(parent.keys(), pa.int64()), "b": pa.array(parent.values(), pa.int64())})
+
+
+def links_in_mixed_buckets(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)`` links between different labels that share a bucket."""
+    known = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    buckets = known.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("node"), "node", "label"))["label"].alias("leading"),
+        F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"),
+    )
+    mixed_rows = known.join(buckets.where("low != high").drop("low", "high"), "bucket")
+    mixed_rows = materialise(mixed_rows.withColumn("odd", F.col("label") != F.col("leading")))
+    blocks = lambda count: F.ceil(count / BLOCK_TEXTS).cast("int")
+    odd_counts = mixed_rows.where("odd").groupBy("bucket").agg(blocks(F.count("*")).alias("odd_blocks"))
+    dealt = mixed_rows.join(odd_counts, "bucket").withColumn("blocks", blocks(F.col("size")))
+    own = lambda count: F.pmod(F.xxhash64("node", F.lit(1)), F.col(count)).cast("int")
+    dealt = dealt.withColumn("own_block", own("blocks")).withColumn("odd_block", F.when(F.col("odd"), own("odd_blocks")).otherwise(-1))
+    place = lambda row, column: F.struct(row.alias("row_block"), column.alias("column_block"))
+    as_any = F.transform(F.sequence(F.lit(0), F.col("odd_blocks") - 1), lambda i: place(i, F.col("own_block")))
+    as_odd = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: place(F.col("odd_block"), i))
+    places = F.when(F.col("odd"), F.array_union(as_any, as_odd)).otherwise(as_any)
+    dealt = dealt.select("bucket", "node", "label", "odd_block", F.explode(places).alias("place"))
+    dealt = dealt.select("bucket", "place.*", "label", "odd_block", F.col("node").alias("copy")).join(sets, "copy")
+    return dealt.groupBy("bucket", "row_block", "column_block").applyInArrow(
+        lambda block: links_in_block(block, similarity), "a long, b long"
+    )
+
+
 def similar_classes(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(node, label)`` of all text hashes that are similar to another text."""
     one_each = signed.groupBy("copy").agg(F.first("buckets").alias("buckets"))
     rows = one_each.select(F.col("copy").alias("node"), F.explode("buckets").alias("bucket"))
-    crowded = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialise(rows.join(crowded, "bucket").select("bucket", "node", "size"))
+    leading = rows.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("leader")
+    )
+    members = materialise(rows.join(leading.where("size > 1"), "bucket").select("bucket", "node", "leader"))
     searched = members.select(F.col("node").alias("copy")).distinct()
     sets = materialise(shingle_sets(texts.join(searched, "copy").dropDuplicates(["copy"]).select("copy", "text")))
 
-    edges, labels, leaders = None, None, 1
-    while True:
-        order = F.struct(F.xxhash64("node", F.lit(leaders)), "node")
-        slot = F.when(F.col("size") <= leaders, F.col("node")).otherwise(F.pmod(F.xxhash64("node", F.lit(-leaders)), F.lit(leaders)))
-        leading = members.groupBy("bucket", slot.alias("slot")).agg(F.min(order)["node"].alias("leader"))
-        compared = members.join(leading.select("bucket", "leader"), "bucket").where("node != leader")
-        pairs = compared.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        if labels is not None:
-            label = lambda of: labels.select(F.col("node").alias(of), F.col("label").alias(f"of_{of}"))
-            pairs = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
-            same = F.coalesce("of_a", "a") == F.coalesce("of_b", "b")
-            pairs = pairs.where(~same).select("a", "b")
-        found = similar_pairs(pairs, sets, similarity).select(F.col("b").alias("a"), F.col("a").alias("b"))
-        # One step is enough here: labels that are not final yet only leave more pairs to compare.
-        edges = tightened(materialise(found if edges is None else edges.unionByName(found)))
-        labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-
-        left = members.join(leading.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        known = left.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed_buckets = known.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        open_buckets = mixed_buckets.where("low != high").select("bucket", "size")
-        members = materialise(left.drop("size").join(open_buckets, "bucket").select("bucket", "node", "size"))
-        if members.isEmpty():
-            return components(edges)
-        leaders *= 8
+    pairs = members.where("node != leader").select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+    edges = materialise(similar_pairs(pairs.distinct(), sets, similarity))
+    # One step is enough here: labels that are not final yet only leave more pairs to compare.
+    edges = tightened(edges)
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+    links = links_in_mixed_buckets(members.select("bucket", "node"), labels, sets, similarity)
+    return components(materialise(edges.unionByName(links.distinct())))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

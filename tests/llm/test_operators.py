@@ -116,6 +116,30 @@ def test_repeats_match_a_scan_of_all_windows(docs, empty):
     assert repeats.drop_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_texts", [3, 1000])
+def test_large_buckets_lose_no_link(spark, monkeypatch, block_texts):
+    """Edited copies of one text, on either side of the bound, against all pairs compared in full."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    draw = np.random.default_rng(5)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(60):
+        words = list(base)
+        for at in draw.choice(120, i % 9, replace=False):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    bags = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    first = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                old, new = sorted((first[a], first[b]), reverse=True)
+                first = [new if f == old else f for f in first]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == dict(enumerate(first))
+    assert 1 < len(set(first)) < 60
+
+
 def test_near_duplicate_classes(docs, empty):
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes[2] == classes[3] == classes[1] == 1
