@@ -9,7 +9,7 @@ from airlens.functions import calendar as cal
 from airlens.operators import holidays as holiday_ops
 from airlens.plans.sql import CALENDAR, CLEAN_READINGS, DAY_NAME, SEASON_BAND, with_ctes
 from airlens.sources.holidays import holiday_calendar
-from airlens.sources.observations import clean_readings
+from airlens.sources.observations import clean_observations, clean_readings, read_readings
 
 
 def add_calendar_features(df: DataFrame, date: str = "date", month: str = "month") -> DataFrame:
@@ -68,12 +68,14 @@ FLAG_HOLIDAYS_SQL = with_ctes(CLEAN_READINGS, CALENDAR) + _FLAGGED_HOLIDAYS
 
 
 def holiday_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """December 2023 readings of Kenya and Ghana with their holiday flag."""
-    df = clean_readings(spark, data_dir).where(
-        F.col("country").isin("Kenya", "Ghana")
-        & (F.col("date") >= F.lit("2023-12-01").cast("date"))
-        & (F.col("date") <= F.lit("2023-12-31").cast("date"))
+    """December 2023 readings of Kenya and Ghana with their holiday flag.
+
+    Repeated rows are exact copies, so the dates are filtered in the scan, before the clean view.
+    """
+    december = read_readings(spark, data_dir).where(
+        (F.col("date") >= F.lit("2023-12-01").cast("date")) & (F.col("date") <= F.lit("2023-12-31").cast("date"))
     ).select("id", "country", "date")
+    df = clean_observations(december).where(F.col("country").isin("Kenya", "Ghana"))
     return holiday_ops.flag_holidays(df, holiday_calendar(spark, data_dir)).select(
         "id", "country", "date", "is_holiday"
     )

@@ -241,19 +241,25 @@ def test_rates_on_fixture(spark):
     assert sum(r.global_has_outlier_proba for r in got.values()) == pytest.approx(2 / 7)
 
 
-def test_quantile_normal_with_tied_knots_matches_two_sided_interpolation(spark):
+@pytest.mark.parametrize("draw", ["ties", "heavy tails", "one value", "constant"])
+def test_quantile_normal_against_full_distribution(spark, draw):
+    """Every training value, and some between and beyond, within 0.05 of the interpolated distribution."""
     rng = np.random.default_rng(2)
-    train = np.concatenate([np.zeros(400), rng.exponential(size=600)])
-    knots = encoding.fit_quantile_normal(spark.createDataFrame([(float(v),) for v in train], "x double"), ["x"])["x"]
-    xs = np.asarray(knots)
-    refs = np.linspace(0, 1, len(xs))
-    score = [-1.0, 0.0, 0.3, 1.0, 2.5, 50.0]
-    scored = encoding.with_quantile_normal(spark.createDataFrame([(v,) for v in score], "x double"), {"x": knots}, "_z")
-    got = [r.x_z for r in scored.collect()]
-    for x, z in zip(score, got):
-        f = 0.5 * (np.interp(x, xs, refs) - np.interp(-x, -xs[::-1], -refs[::-1]))
-        f = min(max(f, 1e-7), 1 - 1e-7)
-        assert z == pytest.approx(statistics.NormalDist().inv_cdf(f), abs=1e-6)
+    train = {
+        "ties": np.concatenate([np.zeros(400), rng.exponential(size=600)]),
+        "heavy tails": rng.standard_t(1.5, size=20_000),
+        "one value": np.array([3.0]),
+        "constant": np.full(50, 3.0),
+    }[draw]
+    knots = encoding.fit_quantile_normal(spark.createDataFrame(pd.DataFrame({"x": train})), ["x"])
+    xs = np.sort(train)
+    score = np.unique(np.concatenate([xs, (xs[1:] + xs[:-1]) / 2, [xs[0] - 1, xs[-1] + 1]]))
+    scored = encoding.with_quantile_normal(spark.createDataFrame(pd.DataFrame({"x": score})), knots, "_z").toPandas()
+    refs = np.linspace(0, 1, len(xs)) if len(xs) > 1 else np.array([0.5])
+    f = 0.5 * (np.interp(scored.x, xs, refs) - np.interp(-scored.x, -xs[::-1], -refs[::-1]))
+    f = np.where(scored.x < xs[0], 0, np.where(scored.x > xs[-1], 1, f)).clip(1e-7, 1 - 1e-7)
+    want = np.array([statistics.NormalDist().inv_cdf(p) for p in f])
+    assert np.abs(scored.x_z - want).max() < 0.05
 
 
 def test_csv_round_trip_turns_nan_into_null(spark, tmp_path):
