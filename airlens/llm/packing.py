@@ -8,6 +8,9 @@ gap the full sequences stay, and the pieces of all others go back to a pool
 that is dealt anew, to fewer groups, and packed again, until no gap is left or
 one group holds the pool.
 
+Only the lengths are packed. The token ids wait in storage and get their places
+at the end, so every piece comes back with its ids.
+
 Memory is bounded by the group size; the pool shrinks each round because full
 sequences leave it. Null and empty texts are one piece that holds the end
 token alone. Repeated rows are packed as often as they occur.
@@ -39,6 +42,7 @@ from airlens.llm.common import (
     texts_of,
     tokenizer_file,
 )
+from airlens.session import new_output_dir
 
 TOKENIZER = "word_bpe_49k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -48,7 +52,7 @@ GROUP_PIECES = 100_000
 MAX_ROUNDS = 6
 #: Words each task remembers; at about 150 bytes a word this bounds the cache to some 60 MB.
 CACHED_WORDS = 400_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class WordTokenizer:
@@ -110,11 +114,11 @@ def _tokenizer(model: str) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Cut every whole text's ids, closed by the end token, into pieces of ``capacity`` at most."""
+    """Every whole text's ``ids``, closed by the end token, in pieces of ``capacity`` at most."""
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+        [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32()))]
     )
     end = np.array([END_ID], LITTLE_U32).tobytes()
 
@@ -123,12 +127,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
 
         def pieces() -> Iterator[tuple]:
             for key, text in rows_of(batches):
-                ids = tokenizer.encode(text) + end
-                for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    yield key, n, at // 4, len(part) // 4, zlib.crc32(part)
+                ids = np.frombuffer(tokenizer.encode(text) + end, LITTLE_U32).astype(np.int32)
+                for n, at in enumerate(range(0, len(ids), capacity)):
+                    part = ids[at : at + capacity]
+                    yield key, n, at, len(part), part
 
-        return in_batches(pieces(), schema, 10_000)
+        return in_batches(pieces(), schema, 1000)
 
     return texts_of(docs).mapInArrow(cut, PIECES)
 
@@ -212,11 +216,30 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the packed training sequences."""
-    return pack_documents(read_documents(spark, data_dir), tokenizer_path)
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    packed = pack_documents(read_documents(spark, data_dir), tokenizer_path)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sums = [zlib.crc32(ids[i].values.to_numpy().astype(LITTLE_U32)) for i in range(batch.num_rows)]
+            columns = [pa.array(sums, pa.int64()) if n == "ids_crc32" else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(zip(names, types))))
+
+    return packed.mapInArrow(
+        digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    )
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise, cut and pack whole texts; one row per piece."""
-    path = tokenizer_path or tokenizer_file(TOKENIZER)
-    return pack_pieces(materialise(token_pieces(docs, path, capacity)), capacity)
+    """Tokenise, cut and pack whole texts; one row per piece, with its token ``ids`` and its place."""
+    spark = docs.sparkSession
+    folder = new_output_dir(spark, "token-pieces")
+    pieces = token_pieces(docs, tokenizer_path or tokenizer_file(TOKENIZER), capacity)
+    # ids of documents may repeat or be null, so each piece gets a number of its own
+    pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    places = pack_pieces(materialise(pieces.select("row", "length")), capacity).drop("length")
+    return pieces.join(places, "row").drop("row")

@@ -40,7 +40,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in the training sequences."""
+    """Every document's token ids in pieces, with their places in the training sequences."""
     return packing.pack_documents(docs)
 
 

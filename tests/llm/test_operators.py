@@ -79,8 +79,9 @@ def test_packing_places_all_pieces_without_gaps(docs, empty):
     rows = packing.pack_documents(docs, capacity=256).toPandas()
     for key, text in corpus().items():
         own = rows[rows.doc_id == key].sort_values("piece")
-        count = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
-        assert own.length.sum() == count and (own.length.iloc[:-1] == 256).all()
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        assert [i for part in own.ids for i in part] == ids
+        assert own.length.sum() == len(ids) and (own.length.iloc[:-1] == 256).all()
         assert (own.start == own.length.cumsum() - own.length).all()
     rows = rows.sort_values(["sequence_id", "offset"])
     filled = rows.groupby("sequence_id").length
@@ -90,6 +91,18 @@ def test_packing_places_all_pieces_without_gaps(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_repeated_and_unnamed_rows_keep_their_own_ids(spark):
+    rows = [(1, "one two"), (1, "one two"), (1, "three"), (None, "four five six"), (None, None)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=4).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER))
+    want = []
+    for key, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        want += [(str(key), ids[at : at + 4]) for at in range(0, len(ids), 4)]
+    assert sorted((str(r["doc_id"]), r["ids"]) for r in packed) == sorted(want)
+    assert len({(r["sequence_id"], r["offset"]) for r in packed}) == len(want)
+
+
 def test_lower_bound_never_exceeds_the_best_packing():
     draw = np.random.default_rng(3)
     for _ in range(50):
