@@ -10,7 +10,8 @@ spans of kind ``entropy``.
 
 The allow-list suppresses entropy spans only: strings without both a letter
 and a digit (plain words, numbers), UUIDs, and any text matching the caller's
-``allow`` pattern. Spans already covered by a pattern span are not repeated.
+``allow`` pattern. Only the matching characters are passed over; what stands on
+either side of them is scanned. Spans already covered by a pattern span are not repeated.
 
 Null and empty texts have no spans; repeated rows are scanned and returned
 like any other row; texts of any length are scanned whole.
@@ -44,7 +45,7 @@ CLASSES = (
     (re.compile(r"[A-Z0-9]{20,}"), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8),
 )
-UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _TERM = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -82,6 +83,15 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _not_allowed(word: str, allow: re.Pattern | None) -> Iterator[tuple[int, str]]:
+    """Start and text of what is left of ``word`` around UUIDs and matches of ``allow``."""
+    at = 0
+    for start, end in _merged([m.span() for p in (UUID, allow) if p for m in p.finditer(word) if m[0]]):
+        yield at, word[at:start]
+        at = end
+    yield at, word[at:]
+
+
 def scan_text(text: str, allow: re.Pattern | None = None) -> list[tuple[str, int, int]]:
     """All spans ``(kind, start, end)`` of one text by start, then kind; ends are exclusive."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -89,16 +99,14 @@ def scan_text(text: str, allow: re.Pattern | None = None) -> list[tuple[str, int
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known, extra = list(found), []
     for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if not re.search(r"[0-9]", word) or not re.search(r"[A-Za-z]", word):
-            continue
-        if re.search(UUID, word) or (allow and allow.search(word)):
+        if not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
             continue
-        for pattern, threshold in CLASSES:
-            for run in pattern.finditer(word):
-                if re.search(r"[0-9]", run[0]) and re.search(r"[A-Za-z]", run[0]):
-                    at = m.start() + run.start()
-                    extra += [(at + a, at + b) for a, b in high_entropy_runs(run[0], threshold)]
+        for left, word in _not_allowed(m[0], allow):
+            for pattern, threshold in CLASSES:
+                for run in pattern.finditer(word):
+                    if re.search(r"[0-9]", run[0]) and re.search(r"[A-Za-z]", run[0]):
+                        at = m.start() + left + run.start()
+                        extra += [(at + a, at + b) for a, b in high_entropy_runs(run[0], threshold)]
     for start, end in _merged(extra):
         if not any(s <= start and end <= e for _, s, e in known):
             found.append(("entropy", start, end))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -235,6 +236,19 @@ def test_secrets_are_found_and_redacted(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_keys_beside_allowed_text_are_found():
+    """The keys are made up for the test."""
+    name, key = "123e4567-e89b-12d3-a456-426614174000", "aB3dE5gH7jK9mN1pQ4sT6vW8"
+    found = lambda text, allow=None: [text[s:e] for _, s, e in secrets.scan_text(text, allow)]
+    assert found(f"https://host.example/{name}/{key}") == [f"/{key}"]
+    assert found(f"id={name}_{key}") == [f"_{key}"]
+    assert found(f"{key}/{name}") == [f"{key}/"]
+    assert found(f"build-7/{name}") == []
+    sample = re.compile("sample-[A-Za-z0-9]{24}")
+    assert found(f"sample-{key}/{key[::-1]}", sample) == [f"/{key[::-1]}"]
+    assert found(f"sample-{key}", sample) == []
+
+
 def test_main_text_leaves_the_frame_of_a_page_out(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><header><h1>Site</h1></header>"
