@@ -219,6 +219,18 @@ def test_shards_are_even_and_gapless(docs, spark):
         assert sorted(own.slot) == list(range(len(own)))
 
 
+def test_shards_hold_whole_documents(docs, empty, tmp_path):
+    twice = docs.unionByName(docs.where("doc_id < 9")).withColumn("slot", F.lit("old"))
+    rows = sharding.shard_documents(twice, 3, str(tmp_path / "shards")).collect()
+    want = [*corpus().items(), *((k, t) for k, t in corpus().items() if k < 9)]
+    assert sorted((r["doc_id"], str(r["text"])) for r in rows) == sorted((k, str(t)) for k, t in want)
+    for shard in {r["shard"] for r in rows}:
+        own = docs.sparkSession.read.parquet(str(tmp_path / "shards" / f"shard={shard}")).collect()
+        assert sorted(r["slot"] for r in own) == list(range(len(own)))
+        assert {(r["doc_id"], r["text"]) for r in own} == {(r["doc_id"], r["text"]) for r in rows if r["shard"] == shard}
+    assert sharding.shard_documents(empty).count() == 0
+
+
 def test_secrets_are_found_and_redacted(spark, empty):
     key, digest = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
     texts = {
