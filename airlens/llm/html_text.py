@@ -8,8 +8,10 @@ over neighbouring blocks, fused by their product and compared with a threshold
 that follows the page's own spread. The blocks above it show which element
 holds the article, and all text of that element is kept in page order.
 
-Menus, headers, footers, sidebars, adverts, forms, reader comments, scripts
-and styles are known by tag, role, class or id and never count.
+Menus, headers, footers, sidebars, form controls, scripts and styles are known
+by tag and never count. Forms, and elements whose role, class or id speaks of
+adverts, menus, comments and the like, count only if they turn out to wrap the
+article: without them less than half of the page's high-ratio text would be left.
 
 Null and empty pages, and pages without text, give the empty text. Pages may be
 cut off or malformed anywhere. Repeated rows are extracted like any others.
@@ -36,59 +38,79 @@ INLINE = frozenset(
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 #: Elements whose text is never main text, wherever they stand.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea option iframe object "
+    "head title script style noscript template nav footer aside button select textarea option iframe object "
     "svg canvas audio video dialog menu".split()
 )
-#: Words of a class, id or role that mark such elements.
+#: Words of a class, id or role that mark elements without main text, unless they wrap the article.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar "
     "navigation breadcrumb breadcrumbs sidebar complementary footer contentinfo cookie cookies consent gdpr notice "
     "notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social related "
     "recommended comment comments disqus reply replies respond widget search pagination pager skip".split()
 )
+#: Those of them that name long texts beside the article. Such an element wraps the article only if it
+#: holds nearly all high-ratio text.
+BESIDE_WORDS = frozenset(
+    "comment comments disqus reply replies respond related recommended cookie cookies consent gdpr".split()
+)
+NEARLY_ALL = 0.9
 #: A new element of the first kind ends an open one of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 SPACES = re.compile(r"\s+")
+#: In the path of an element that is, or lies in, what the page itself names its article.
+NAMED = re.compile(r"/(article|main)\b")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "dropped")
+    __slots__ = ("tag", "parent", "path", "dropped", "marks")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool):
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, mark: tuple[bool, str] | None = None):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.path = f"{parent.path}/{tag}" if parent else tag
+        self.marks = parent.marks if parent else ()
+        if mark and mark not in self.marks:
+            self.marks += (mark,)
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(element, text)`` blocks outside dropped elements."""
+    """Collects blocks outside dropped elements: the element and its ``(marks, text)`` pieces.
+
+    ``marks`` name the forms and class-marked elements around a piece: whether
+    their words stand for text beside the article, and their path and words.
+    """
 
-    def __init__(self, use_words: bool):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.use_words = use_words
         self.at = _Element("", None, False)
-        self.blocks: list[tuple[_Element, str]] = []
-        self.text: list[str] = []
+        self.blocks: list[tuple[_Element, list[tuple[tuple, str]]]] = []
+        self.text: list[tuple[tuple, str]] = []
 
     def end_block(self) -> None:
-        text = SPACES.sub(" ", "".join(self.text)).strip()
-        if text:
+        if any(not text.isspace() for _, text in self.text):
             owner = self.at
             while owner.tag in INLINE:
                 owner = owner.parent
-            self.blocks.append((owner, text))
+            self.blocks.append((owner, self.text))
         self.text = []
 
     def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or (tag == "header" and not re.search("/(article|main)\\b", self.at.path)):
+        if tag in DROPPED or (tag == "header" and not NAMED.search(self.at.path)):
             return True
         if tag in ("html", "body", "article", "main") or not attrs:
             return False
         given = dict(attrs)
-        if "hidden" in given or re.search(r"display\s*:\s*none", given.get("style") or ""):
-            return True
+        return "hidden" in given or bool(re.search(r"display\s*:\s*none", given.get("style") or ""))
+
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, str] | None:
+        if tag in ("html", "body", "article", "main"):
+            return None
+        given = dict(attrs)
         named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        return self.use_words and not DROPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+        words = DROPPED_WORDS.intersection(re.split(r"[^a-z]+", named))
+        if not words and tag != "form":
+            return None
+        return not BESIDE_WORDS.isdisjoint(words), f"{self.at.path}/{tag} {' '.join(sorted(words))}"
 
     def close_open(self, tags: set[str], within: frozenset[str]) -> None:
         """End the nearest open element of ``tags`` unless one of ``within`` stands between."""
@@ -101,7 +123,7 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append(((), " "))
             return
         if tag not in INLINE:
             self.end_block()
@@ -110,7 +132,8 @@ class _Blocks(HTMLParser):
                 if tag in CLOSES:
                     self.close_open(CLOSES[tag], frozenset(("ul", "ol", "dl", "table")))
         if tag not in VOID:
-            self.at = _Element(tag, self.at, self.at.dropped or self.is_dropped(tag, attrs))
+            mark = self.mark(tag, attrs) if attrs or tag == "form" else None
+            self.at = _Element(tag, self.at, self.at.dropped or self.is_dropped(tag, attrs), mark)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -124,8 +147,44 @@ class _Blocks(HTMLParser):
             self.at = element.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.at.dropped:
-            self.text.append(data)
+        if data and not self.at.dropped:
+            self.text.append((self.at.marks, data))
+
+
+def _without(blocks: list[tuple[_Element, list[tuple[tuple, str]]]], unwanted: set) -> list[tuple[_Element, str]]:
+    """``(element, text)`` of the blocks that have text outside the ``unwanted`` marks."""
+    texts = ("".join([text for marks, text in pieces if unwanted.isdisjoint(marks)]) for _, pieces in blocks)
+    tidy = ((element, SPACES.sub(" ", text).strip()) for (element, _), text in zip(blocks, texts))
+    return [(element, text) for element, text in tidy if text]
+
+
+def _unwanted(blocks: list[tuple[_Element, list[tuple[tuple, str]]]]) -> set:
+    """The marks that do not wrap the article, judged by where the high-ratio text lies."""
+    unwanted = {mark for _, pieces in blocks for marks, _ in pieces for mark in marks}
+    if not unwanted:
+        return unwanted
+    high = [blocks[i] for i in content_blocks(_without(blocks, set()))]
+    if any(NAMED.search(element.path) for element, _ in _without(blocks, unwanted)):
+        # the page names its article and shows it, so only text in such elements can belong to it
+        high = [block for block in high if NAMED.search(block[0].path)]
+    high = [(marks, len(text)) for _, pieces in high for marks, text in pieces]
+
+    def weights() -> tuple[int, dict]:
+        held: dict[tuple, int] = {}
+        for marks, size in high:
+            for mark in marks:
+                held[mark] = held.get(mark, 0) + size
+        return sum(size for _, size in high), held
+
+    total, held = weights()
+    beside = {mark for mark in unwanted if mark[0] and held.get(mark, 0) < NEARLY_ALL * total}
+    high = [(marks, size) for marks, size in high if beside.isdisjoint(marks)]
+    total, held = weights()
+    for mark in sorted(held, key=lambda m: (-held[m], len(m[1]))):
+        if 2 * sum(size for marks, size in high if unwanted.isdisjoint(marks)) >= total:
+            break
+        unwanted.discard(mark)
+    return unwanted
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -168,23 +227,21 @@ def _article(blocks: list[tuple[_Element, str]], chosen: list[int], share: float
 
 def main_text(html: str | None) -> str:
     """Blocks of the main text, joined by an empty line."""
-    for use_words in (True, False):  # a page may carry a telling class on everything
-        parser = _Blocks(use_words)
-        parser.feed(html or "")
-        parser.close()
-        parser.end_block()
-        if parser.blocks:
-            break
-    else:
+    parser = _Blocks()
+    parser.feed(html or "")
+    parser.close()
+    parser.end_block()
+    if not parser.blocks:
         return ""
-    root = _article(parser.blocks, content_blocks(parser.blocks))
+    blocks = _without(parser.blocks, _unwanted(parser.blocks))
+    root = _article(blocks, content_blocks(blocks))
 
     def inside(element: _Element | None) -> bool:
         while element and element is not root:
             element = element.parent
         return element is root
 
-    return "\n\n".join(text for element, text in parser.blocks if inside(element))
+    return "\n\n".join(text for element, text in blocks if inside(element))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

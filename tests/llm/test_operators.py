@@ -277,6 +277,20 @@ def test_main_text_leaves_the_frame_of_a_page_out(spark):
     assert [r["n_chars"] for r in got][:3] == [len(want), 0, 0] and got[4]["text"] == "plain"
 
 
+ARTICLE = "<h1>Title</h1><p>A first sentence, long enough to count as text.</p><p>A second one, which also goes on, ends here.</p>"
+ARTICLE_TEXT = "Title\n\nA first sentence, long enough to count as text.\n\nA second one, which also goes on, ends here."
+
+
+@pytest.mark.parametrize(
+    "wrapper", ["form", "div class='has-sidebar'", "div class='with-banner'", "div id='ad-free'", "span class='no-menu'"]
+)
+def test_wrappers_do_not_take_the_article_away(wrapper):
+    extra = "<div class='comments'><p>" + "A reader, writing a lot, says so. " * 5 + "</p></div><form>Search, now!</form>"
+    page = f"<body><div>Stray line</div><{wrapper}><div>{ARTICLE}</div>{extra}</{wrapper.split()[0]}></body>"
+    text = html_text.main_text(page)
+    assert ARTICLE_TEXT in text and "A reader" not in text and "Search" not in text
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     draw = np.random.default_rng(9)
     own = np.r_[draw.standard_normal((1500, 24)), np.tile(draw.standard_normal(24), (30, 1))].round(3)
