@@ -5,8 +5,9 @@ the text length and the punctuation are summed and divided by its number of
 blocks: article paragraphs share a path with much text and punctuation per
 block, menus and notices have paths with little. The two ratios are smoothed
 over neighbouring blocks, fused by their product and compared with a threshold
-that follows the page's own spread. The blocks above it show which element
-holds the article, and all text of that element is kept in page order.
+that follows the page's own spread. The blocks above it show which elements
+hold the article. All text of these elements, the headings before them and what
+stands between them is kept in page order.
 
 Menus, headers, footers, sidebars, form controls, scripts and styles are known
 by tag and never count. Forms, and elements whose role, class or id speaks of
@@ -58,6 +59,7 @@ NEARLY_ALL = 0.9
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 SPACES = re.compile(r"\s+")
+HEADING = re.compile(r"h[1-6]")
 #: In the path of an element that is, or lies in, what the page itself names its article.
 NAMED = re.compile(r"/(article|main)\b")
 
@@ -167,7 +169,7 @@ def _unwanted(blocks: list[tuple[_Element, list[tuple[tuple, str]]]]) -> set:
     if any(NAMED.search(element.path) for element, _ in _without(blocks, unwanted)):
         # the page names its article and shows it, so only text in such elements can belong to it
         high = [block for block in high if NAMED.search(block[0].path)]
-    high = [(marks, len(text)) for _, pieces in high for marks, text in pieces]
+    high = [(marks, len(text.strip())) for _, pieces in high for marks, text in pieces]
 
     def weights() -> tuple[int, dict]:
         held: dict[tuple, int] = {}
@@ -225,6 +227,39 @@ def _article(blocks: list[tuple[_Element, str]], chosen: list[int], share: float
     return max(named or holders, key=lambda e: e.path.count("/"))
 
 
+def _extent(blocks: list[tuple[_Element, str]], chosen: list[int]) -> tuple[int, int]:
+    """Start and end of the page's part with all ``chosen`` blocks, their containers and headings.
+
+    Most of the chosen text has one container. Chosen blocks outside it bring
+    the largest element around them that does not also hold that container.
+    """
+    around, root = set(), _article(blocks, chosen)
+    element = root
+    while element:
+        around.add(element)
+        element = element.parent
+
+    def branch(element: _Element) -> _Element:
+        own = element
+        while element and element is not root:
+            if element.parent in around and element not in around:
+                return root if element.parent is root else element
+            element = element.parent
+        return element or own
+
+    branches = [branch(element) for element, _ in blocks]
+    whole = {branches[i] for i in chosen if branches[i] not in around} | {root}
+    picked = set(chosen)
+    kept = [i for i, own in enumerate(branches) if own in whole or i in picked]
+    start = kept[0]
+    if not HEADING.fullmatch(blocks[start][0].tag):
+        titles = [i for i in range(start) if blocks[i][0].tag == "h1"]
+        start = titles[-1] if titles else start
+        while start and HEADING.fullmatch(blocks[start - 1][0].tag):
+            start -= 1
+    return start, kept[-1] + 1
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text, joined by an empty line."""
     parser = _Blocks()
@@ -233,15 +268,10 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     if not parser.blocks:
         return ""
-    blocks = _without(parser.blocks, _unwanted(parser.blocks))
-    root = _article(blocks, content_blocks(blocks))
-
-    def inside(element: _Element | None) -> bool:
-        while element and element is not root:
-            element = element.parent
-        return element is root
-
-    return "\n\n".join(text for element, text in blocks if inside(element))
+    # a page may carry a telling class on everything
+    blocks = _without(parser.blocks, _unwanted(parser.blocks)) or _without(parser.blocks, set())
+    start, end = _extent(blocks, content_blocks(blocks))
+    return "\n\n".join(text for _, text in blocks[start:end])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -291,6 +291,19 @@ def test_wrappers_do_not_take_the_article_away(wrapper):
     assert ARTICLE_TEXT in text and "A reader" not in text and "Search" not in text
 
 
+def test_article_in_several_elements_is_whole():
+    long, short = "<p>" + "A long part, with much to say. " * 20 + "</p>", "<p>The other part, which is shorter, ends here.</p>"
+    for page in (
+        f"<body><div><h1>Title</h1><div>{long}{short}</div></div></body>",
+        f"<body><section><h1>Title</h1>{long}</section><section>{short}<ul><li>item</li></ul></section></body>",
+        f"<body><article><h1>Title</h1>{long}</article><article>{short}</article></body>",
+    ):
+        text = html_text.main_text(page)
+        assert text.startswith("Title\n\nA long part") and "The other part, which is shorter, ends here." in text
+        assert ("item" in text) == ("item" in page)
+    assert html_text.main_text("<div class='comments'>One text.</div><div class='related'>Two texts.</div>") == "One text.\n\nTwo texts."
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     draw = np.random.default_rng(9)
     own = np.r_[draw.standard_normal((1500, 24)), np.tile(draw.standard_normal(24), (30, 1))].round(3)
