@@ -201,3 +201,8 @@ def test_fit_layout_follows_from_the_rows_alone(spark):
     rows = spark.range(500).selectExpr("cast(id as string) as id", "id % 7 as x")
     layout = lambda df: m.partitioned_for_fit(df).withColumn("p", F.spark_partition_id()).collect()
     assert layout(rows.repartition(3)) == layout(rows.orderBy(F.rand(1)).repartition(5))
+
+
+def test_search_of_saved_folds_has_no_small_default_budget():
+    with pytest.raises(TypeError, match="n_trials"):
+        models.search_saved_folds(None, "folds")
