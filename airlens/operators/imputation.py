@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.quantiles import column_quantiles
+from airlens.operators.quantiles import column_quantiles, unpivot_values
 from airlens.operators.sizing import broadcast_if_small
 
 STATISTICS = ("median", "mean", "min")
@@ -72,6 +72,17 @@ def global_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | N
     return {c: found.get(c) for c in columns}
 
 
+def most_frequent(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The most frequent value of every column, the smallest of equally frequent ones.
+
+    All columns are counted in one pass; only one value per column comes back.
+    """
+    counts = unpivot_values(df, columns).groupBy("column_name", "value").agg((-F.count(F.lit(1))).alias("less"))
+    first = counts.groupBy("column_name").agg(F.min(F.struct("less", "value"))["value"].alias("value"))
+    found = {r.column_name: r["value"] for r in first.collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def fill_constants(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     """Fill nulls of each column with a fitted constant; a missing constant leaves nulls."""
     out = []

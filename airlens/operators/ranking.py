@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.sizing import broadcast_if_small
 from airlens.session import checkpoint_dir
 
 DEFAULT_ROWS_PER_PARTITION = 1_000_000
@@ -201,3 +202,34 @@ def stratified_split(
         before += c
     local = F.col("_spos") - start_expr
     return indexed.withColumn(flag_col, (local < quota_expr).cast("int")).drop("_sh", "_spos")
+
+
+def composite_stratified_split(
+    df: DataFrame, strata: Sequence[str], key: str, test_share: float, seed: int, flag_col: str = "is_test"
+) -> DataFrame:
+    """Seeded holdout that keeps the share of every combination of ``strata``.
+
+    Exactly ``ceil(test_share * n)`` rows are test rows. A stratum gives the whole
+    part of its share, and one more if its fraction is among the largest. Quotas
+    are worked out in a table with one row per stratum, so there may be many.
+    """
+    strata = list(strata)
+    hashed = df.withColumn("_hash", seeded_hash(key, seed))
+    placed = row_index(hashed, [*strata, "_hash", key], "_place")
+    share = F.lit(float(test_share)) * F.col("_rows")
+    whole = F.floor(share + 1e-9)
+    counts = placed.groupBy(*strata).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    parts = counts.select("_first", whole.alias("_whole"), (share - whole).alias("_fraction"), "_rows")
+    sums = parts.agg(F.sum("_rows").alias("n"), F.sum("_whole").alias("given")).first()
+    more = math.ceil(test_share * (sums.n or 0) - 1e-9) - (sums.given or 0)
+    by_fraction = row_index(parts, [F.desc("_fraction"), "_first"], "_turn")
+    quotas = by_fraction.select(
+        "_first", (F.col("_first") + F.col("_whole") + (F.col("_turn") < more).cast("int")).alias("_end"),
+    )
+    started = counts.select(*[F.col(c).alias(f"_s_{c}") for c in strata], "_first").join(quotas, "_first")
+    same = F.lit(True)
+    for c in strata:
+        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    return placed.join(broadcast_if_small(started), same).select(
+        *df.columns, (F.col("_place") < F.col("_end")).cast("int").alias(flag_col)
+    )

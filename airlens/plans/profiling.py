@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.calendar import day_name
-from airlens.operators import imputation, outliers, profile
-from airlens.plans.sql import CLEAN_READINGS, DAY_NAME, SEASON_BAND, TRAINING, with_ctes
+from airlens.operators import drift, imputation, outliers, profile
+from airlens.operators.holidays import flag_holidays
+from airlens.plans.calendar import add_calendar_features
+from airlens.plans.sql import (
+    CALENDAR,
+    CLEAN_READINGS,
+    CLEAN_SCORING,
+    DAY_NAME,
+    SEASON_BAND,
+    TRAINING,
+    with_ctes,
+)
 from airlens.schema import READINGS, READINGS_AND_TARGET, READINGS_TABLE_COLUMNS, TARGET
 from airlens.session import new_output_dir
-from airlens.sources.observations import clean_readings
+from airlens.sources.holidays import holiday_calendar
+from airlens.sources.observations import clean_readings, clean_scoring_rows, training_rows
 
 _NUMERIC = [c for c, t in READINGS_TABLE_COLUMNS if t in ("double", "int")]
 _ALL = [c for c, _ in READINGS_TABLE_COLUMNS]
@@ -264,3 +275,85 @@ DROP_SPARSE_COLUMNS_SQL = with_ctes(CLEAN_READINGS) + "\nUNION ALL\n".join(
     f" CAST(count(*) - count({c}) AS DOUBLE) * 100.0 / count(*) <= 2.0 AS kept FROM clean"
     for c in READINGS
 )
+
+
+def monthly_means_and_minima(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly mean and minimum of every reading and the target, persisted as lookups for filling."""
+    found = clean_readings(spark, data_dir).groupBy("month").agg(
+        *[F.struct(F.avg(c).alias("mean"), F.min(c).alias("min")).alias(c) for c in READINGS_AND_TARGET]
+    )
+    lookup = found.unpivot(["month"], READINGS_AND_TARGET, "column_name", "found").select(
+        "month", "column_name", F.col("found.mean").alias("mean_value"), F.col("found.min").alias("min_value")
+    )
+    out_dir = out_dir or new_output_dir(spark, "monthly-means-and-minima")
+    lookup.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+MONTHLY_MEANS_AND_MINIMA_SQL = with_ctes(CLEAN_READINGS) + "\nUNION ALL\n".join(
+    f"SELECT month, '{c}' AS column_name, avg({c}) AS mean_value, min({c}) AS min_value FROM clean GROUP BY month"
+    for c in READINGS_AND_TARGET
+)
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading, how far the rows to score lie from the training rows."""
+    train = clean_readings(spark, data_dir).select("id", *READINGS)
+    scoring = clean_scoring_rows(spark, data_dir).select("id", *READINGS)
+    return (
+        drift.missing_percentages(train, READINGS, "missing_pct_training")
+        .join(drift.missing_percentages(scoring, READINGS, "missing_pct_scoring"), "column_name")
+        .join(drift.distribution_distance(train, scoring, READINGS), "column_name", "left")
+    )
+
+
+SCORING_DRIFT_SQL = with_ctes(CLEAN_READINGS, CLEAN_SCORING) + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+  (SELECT 100.0 * (count(*) - count({c})) / count(*) FROM clean) AS missing_pct_training,
+  (SELECT 100.0 * (count(*) - count({c})) / count(*) FROM clean_scoring) AS missing_pct_scoring,
+  (SELECT 100.0 * count(CASE WHEN {c} < lo OR {c} > hi THEN 1 END) / nullif(count({c}), 0)
+   FROM clean_scoring, (SELECT min({c}) AS lo, max({c}) AS hi FROM clean) WHERE lo IS NOT NULL) AS outside_pct,
+  (SELECT max(abs(a / nullif(n, 0) - b / nullif(m, 0))) FROM (
+    SELECT sum(sum(t)) OVER (ORDER BY v) AS a, sum(sum(1 - t)) OVER (ORDER BY v) AS b,
+           sum(sum(t)) OVER () AS n, sum(sum(1 - t)) OVER () AS m
+    FROM (SELECT {c} AS v, 1 AS t FROM clean UNION ALL SELECT {c}, 0 FROM clean_scoring) WHERE v IS NOT NULL
+    GROUP BY v)) AS distance"""
+    for c in READINGS
+)
+
+
+FACTORS = ["hour", "month", "day_name", "quarter", "quarter_group", "month_pm25_rate", "is_holiday"]
+
+
+def target_means_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean target per value of each calendar factor, all factors in one scan."""
+    rows = training_rows(spark, data_dir).select("country", "date", "hour", "month", TARGET)
+    flagged = add_calendar_features(flag_holidays(rows, holiday_calendar(spark, data_dir)))
+    texts = flagged.select(TARGET, *[F.col(c).cast("string").alias(c) for c in FACTORS])
+    grouped = texts.groupingSets([[F.col(c)] for c in FACTORS], *FACTORS).agg(
+        F.grouping_id(*FACTORS).alias("_set"), F.count(F.lit(1)).alias("n_rows"), F.avg(TARGET).alias("mean_pm2_5")
+    )
+    # In a grouping set's number, the bit of the one column that is grouped by is 0.
+    every = 2 ** len(FACTORS) - 1
+    factor, value = F, F
+    for i, c in enumerate(FACTORS):
+        here = F.col("_set") == every - 2 ** (len(FACTORS) - 1 - i)
+        factor, value = factor.when(here, F.lit(c)), value.when(here, F.col(c))
+    return grouped.select(factor.alias("factor"), value.alias("value"), "n_rows", "mean_pm2_5")
+
+
+_FACTOR_SQL = {
+    "hour": "hour", "month": "month", "day_name": DAY_NAME, "quarter": "quarter(date)",
+    "quarter_group": "CASE WHEN quarter(date) IN (1, 4) THEN 'first_fourth' ELSE 'second_third' END",
+    "month_pm25_rate": SEASON_BAND, "is_holiday": "is_holiday",
+}
+TARGET_MEANS_BY_FACTOR_SQL = with_ctes(
+    CLEAN_READINGS, TRAINING, CALENDAR,
+    "keys AS (SELECT DISTINCT holiday_country, holiday_date FROM calendar)",
+    "flagged AS (SELECT t.*, CAST(k.holiday_date IS NOT NULL AS INTEGER) AS is_holiday FROM training t"
+    " LEFT JOIN keys k ON k.holiday_country = t.country AND k.holiday_date = t.date)",
+) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS factor, CAST({expr} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS n_rows,"
+    f" avg(pm2_5) AS mean_pm2_5 FROM flagged GROUP BY {expr}"
+    for name, expr in _FACTOR_SQL.items()
+)

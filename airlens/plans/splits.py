@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from airlens.operators import outliers as outlier_ops
 from airlens.operators import ranking
+from airlens.operators.holidays import flag_holidays
 from airlens.plans.sql import CLEAN_READINGS, FLAGGED, TARGET_FENCES, TRAINING, with_ctes
 from airlens.schema import TARGET
 from airlens.session import new_output_dir
+from airlens.sources.holidays import holiday_calendar
 from airlens.sources.observations import training_rows
 
 N_FOLDS = 20
@@ -38,6 +40,16 @@ def stratified_split(
     return ranking.stratified_split(rows, "month", "id", test_share, seed).select("id", "month", "is_test")
 
 
+def stratified_split_by_flags(
+    spark: SparkSession, data_dir: str, test_share: float = 0.1, seed: int = SEED
+) -> DataFrame:
+    """Seeded holdout that keeps the shares of outliers, holidays and months together."""
+    rows = training_rows(spark, data_dir).select("id", "country", "date", "month", TARGET)
+    flagged = flag_holidays(outlier_ops.flag_outliers(rows, TARGET), holiday_calendar(spark, data_dir))
+    kept = flagged.select("id", F.col("is_outlier").cast("int").alias("is_outlier"), "is_holiday", "month")
+    return ranking.composite_stratified_split(kept, ["is_outlier", "is_holiday", "month"], "id", test_share, seed)
+
+
 def kfold(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:
     """Contiguous, unshuffled folds of training readings in id order."""
     rows = training_rows(spark, data_dir).select("id")

@@ -41,6 +41,25 @@ IMPUTE_GLOBAL_SQL = with_ctes(CLEAN_READINGS, CLEAN_SCORING) + (
 )
 
 
+PLACED_READINGS = ["site_latitude", "site_longitude", *READINGS]
+
+
+def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing readings and coordinates of the rows to score with their most frequent training value."""
+    modes = imputation.most_frequent(clean_readings(spark, data_dir), PLACED_READINGS)
+    return imputation.fill_constants(clean_scoring_rows(spark, data_dir).select("id", *PLACED_READINGS), modes)
+
+
+IMPUTE_MOST_FREQUENT_SQL = with_ctes(
+    CLEAN_READINGS,
+    CLEAN_SCORING,
+    *[
+        f"m_{c} AS (SELECT {c} AS v FROM clean WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+        for c in PLACED_READINGS
+    ],
+) + "SELECT id, " + ", ".join(f"coalesce({c}, (SELECT v FROM m_{c})) AS {c}" for c in PLACED_READINGS) + " FROM clean_scoring"
+
+
 def _categorical(df: DataFrame) -> DataFrame:
     return df.withColumn("day_name", day_name("date")).withColumn("season_band", season_band("month"))
 
