@@ -16,7 +16,7 @@ from airlens.plans import features, models, splits, submission
 from airlens.plans.models import holdout_parts
 from airlens.schema import MODEL_FEATURES, TARGET
 from airlens.sources.observations import clean_scoring_rows, training_rows
-from airlens.streaming.scoring import start_scoring_stream
+from airlens.streaming.scoring import read_scores, start_scoring_stream
 
 
 @pytest.fixture(scope="module")
@@ -172,6 +172,28 @@ def test_streaming_scores_each_id_once(spark, small_dir):
         start_scoring_stream(spark, incoming, model_dir, out, os.path.join(root, "ckpt")).awaitTermination(300)
     scored = spark.read.parquet(out)
     assert scored.count() == raw.select("id").distinct().count() == scored.select("id").distinct().count()
+    first_seen = {r.id: r.b for r in raw.select("id", F.when(late, 1).otherwise(0).alias("b")).collect()}
+    scores = read_scores(spark, out).collect()
+    assert {r.id: r.batch_id for r in scores} == first_seen
+    whole = submission.submission_rows(submission.load_submission_model(spark, model_dir).predict(
+        clean_scoring_rows(spark, small_dir)))
+    assert {r.id: r.pm2_5 for r in scores} == {r.id: r.pm2_5 for r in whole.collect()}
+
+
+def test_a_batch_repeated_after_a_failure_adds_only_what_is_missing(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="retry-")
+    model_dir, incoming, out = (os.path.join(root, d) for d in ("model", "incoming", "scored"))
+    submission.fit_submission_model(training_rows(spark, small_dir), model_dir)
+    rows = spark.read.parquet(os.path.join(small_dir, "scoring_rows.parquet"))
+    rows.write.parquet(incoming)
+    # What a first try that stopped half-way may leave behind; the scores are made up.
+    left = rows.select("id").distinct().limit(7).select("id", F.lit(-1.0).alias("pm2_5"))
+    left.write.parquet(os.path.join(out, "batch_id=0"))
+    left_ids = {r.id for r in spark.read.parquet(out).collect()}
+    start_scoring_stream(spark, incoming, model_dir, out).awaitTermination(300)
+    scores = read_scores(spark, out).collect()
+    assert len(scores) == len({r.id for r in scores}) == rows.select("id").distinct().count()
+    assert {r.id for r in scores if r.pm2_5 == -1} == left_ids
 
 
 def test_search_on_saved_folds_reads_the_export(spark, small_dir):
