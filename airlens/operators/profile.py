@@ -294,3 +294,22 @@ def complete_rows(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         cond = cond & ~_missing(f.name, f.dataType)
     return df.where(cond)
+
+
+def by_each_factor(df: DataFrame, factors: Sequence[str], *aggregates: F.Column) -> DataFrame:
+    """``factor, value`` and the aggregates over the rows with that value, for every factor in one scan.
+
+    Values are written as text; rows without a value of a factor form a group of their own there.
+    """
+    factors = list(factors)
+    texts = df.withColumns({f"_by_{c}": F.col(c).cast("string") for c in factors})
+    keys = [f"_by_{c}" for c in factors]
+    grouped = texts.groupingSets([[F.col(k)] for k in keys], *keys).agg(F.grouping_id(*keys).alias("_set"), *aggregates)
+    # In a grouping set's number, the bit of the one column that it groups by is 0.
+    every = 2 ** len(factors) - 1
+    factor, value = F, F
+    for i, (c, k) in enumerate(zip(factors, keys)):
+        here = F.col("_set") == every - 2 ** (len(factors) - 1 - i)
+        factor, value = factor.when(here, F.lit(c)), value.when(here, F.col(k))
+    found = [c for c in grouped.columns if c not in (*keys, "_set")]
+    return grouped.select(factor.alias("factor"), value.alias("value"), *found)

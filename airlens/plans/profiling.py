@@ -329,17 +329,9 @@ def target_means_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and mean target per value of each calendar factor, all factors in one scan."""
     rows = training_rows(spark, data_dir).select("country", "date", "hour", "month", TARGET)
     flagged = add_calendar_features(flag_holidays(rows, holiday_calendar(spark, data_dir)))
-    texts = flagged.select(TARGET, *[F.col(c).cast("string").alias(c) for c in FACTORS])
-    grouped = texts.groupingSets([[F.col(c)] for c in FACTORS], *FACTORS).agg(
-        F.grouping_id(*FACTORS).alias("_set"), F.count(F.lit(1)).alias("n_rows"), F.avg(TARGET).alias("mean_pm2_5")
+    return profile.by_each_factor(
+        flagged, FACTORS, F.count(F.lit(1)).alias("n_rows"), F.avg(TARGET).alias("mean_pm2_5")
     )
-    # In a grouping set's number, the bit of the one column that is grouped by is 0.
-    every = 2 ** len(FACTORS) - 1
-    factor, value = F, F
-    for i, c in enumerate(FACTORS):
-        here = F.col("_set") == every - 2 ** (len(FACTORS) - 1 - i)
-        factor, value = factor.when(here, F.lit(c)), value.when(here, F.col(c))
-    return grouped.select(factor.alias("factor"), value.alias("value"), "n_rows", "mean_pm2_5")
 
 
 _FACTOR_SQL = {
