@@ -51,10 +51,29 @@ class BoostingParams:
     min_samples_leaf: int = 67
     max_iter: int = 365
     l2_regularization: float = 0.0
+    #: Shares of rows and of features that each tree sees.
+    subsample: float = 1.0
+    colsample: float = 1.0
+    max_depth: int | None = None
+    seed: int = 42
 
     @property
-    def max_depth(self) -> int:
-        return math.ceil(math.log2(max(2, self.max_leaf_nodes))) + 2
+    def levels(self) -> int:
+        """Levels that a tree may have: by default two more than its leaves need."""
+        return self.max_depth or math.ceil(math.log2(max(2, self.max_leaf_nodes))) + 2
+
+    def features_of(self, turn: int, n_features: int) -> np.ndarray:
+        """The features that tree ``turn`` may split on."""
+        wanted = max(1, round(self.colsample * n_features))
+        if wanted >= n_features:
+            return np.arange(n_features)
+        return np.sort(np.random.default_rng([self.seed, turn]).permutation(n_features)[:wanted])
+
+    def rows_of(self, turn: int, block: int, n: int) -> np.ndarray:
+        """Which of a block's rows tree ``turn`` learns from."""
+        if self.subsample >= 1:
+            return np.ones(n, dtype=bool)
+        return np.random.default_rng([self.seed, turn, block]).random(n) < self.subsample
 
 
 @dataclass(frozen=True)
@@ -132,7 +151,7 @@ def grow(params: BoostingParams) -> Generator[tuple[Tree, list[int]], np.ndarray
     """Grow one tree: yields the open nodes, is sent their best splits, and returns the tree."""
     tree = Tree(2 * params.max_leaf_nodes)
     active, leaves = [0], 1
-    for _ in range(params.max_depth):
+    for _ in range(params.levels):
         found = yield tree, active
         order = [i for i in np.argsort(-found[:, 0], kind="stable") if found[i, 0] > 1e-9]
         order = order[: params.max_leaf_nodes - leaves]
@@ -156,13 +175,20 @@ def grow(params: BoostingParams) -> Generator[tuple[Tree, list[int]], np.ndarray
 def fit_block(codes: np.ndarray, residual: np.ndarray, used: np.ndarray, params: BoostingParams) -> list[Tree]:
     """Boost on one block; ``residual`` ends as what the trees leave unexplained."""
     trees = []
-    for _ in range(params.max_iter if used.any() else 0):
+    for turn in range(params.max_iter if used.any() else 0):
         growth = grow(params)
         tree, active = next(growth)
         node = np.zeros(len(residual), dtype=np.int64)
+        features, sampled = params.features_of(turn, len(codes)), used & params.rows_of(turn, 0, len(residual))
+        if sampled.sum() < 2 * params.min_samples_leaf:
+            trees.append(tree)  # too few rows for any split
+            continue
+        seen = codes if len(features) == len(codes) else codes[features]
         while True:
+            found = best_splits(histograms(seen, residual, node, sampled, active), params)
+            found[:, 1] = features[found[:, 1].astype(int)]
             try:
-                tree, active = growth.send(best_splits(histograms(codes, residual, node, used, active), params))
+                tree, active = growth.send(found)
             except StopIteration as grown:
                 tree = grown.value
                 break
@@ -178,7 +204,7 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
     return [np.unique(np.array(found, dtype=float)) for found in rows.approxQuantile(list(features), shares, 1e-3)]
 
 
-BLOCK_SCHEMA = "n bigint, codes binary, target binary, part binary"
+BLOCK_SCHEMA = "block int, n bigint, codes binary, target binary, part binary"
 
 
 def _one_row(values: dict, schema: pa.Schema) -> pa.RecordBatch:
@@ -198,6 +224,7 @@ def _pack(features: Sequence[str], edges: list[np.ndarray]):
             values = table[name].to_numpy()
             codes[f] = np.where(np.isnan(values), MISSING, np.searchsorted(edges[f], values))
         yield pa.RecordBatch.from_pydict({
+            "block": pa.array([TaskContext.get().partitionId()], pa.int32()),
             "n": pa.array([table.num_rows], pa.int64()),
             "codes": pa.array([codes.tobytes()], pa.binary()),
             "target": pa.array([table["target"].to_numpy().tobytes()], pa.binary()),
@@ -272,7 +299,9 @@ def _mean_squares(residual: np.ndarray, used: np.ndarray) -> list:
     return [int(used.sum()), int((~used).sum()), float((residual[used] ** 2).sum()), float((residual[~used] ** 2).sum())]
 
 
-def _fit_side_by_side(blocks: DataFrame, specs: Sequence[ModelSpec], first: list[Start]) -> dict[int, tuple]:
+def _fit_side_by_side(
+    blocks: DataFrame, specs: Sequence[ModelSpec], first: list[Start], keep_trees: bool
+) -> dict[int, tuple]:
     """One task per model, each growing all its trees on the only block."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,7 +313,7 @@ def _fit_side_by_side(blocks: DataFrame, specs: Sequence[ModelSpec], first: list
                 trees = fit_block(_filled(codes, start.fills), residual, used, spec.params)
                 yield pa.RecordBatch.from_pydict({
                     "model": pa.array([row["model"]], pa.int32()),
-                    "fitted": pa.array([pickle.dumps((trees, _mean_squares(residual, used)))], pa.binary()),
+                    "fitted": pa.array([pickle.dumps((trees if keep_trees else [], _mean_squares(residual, used)))], pa.binary()),
                 })
 
     models = blocks.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(specs) - 1)))).repartition(len(specs))
@@ -310,12 +339,12 @@ def _fit_in_passes(blocks: DataFrame, specs: Sequence[ModelSpec], first: list[St
                         left = np.frombuffer(row["residual"]).reshape(len(specs), -1).copy()
                         for m, tree in grown.items():
                             filled = _filled(codes, first[m].fills)
-                            left[m] -= tree.value[tree.leaf_of(filled, specs[m].params.max_depth)]
+                            left[m] -= tree.value[tree.leaf_of(filled, specs[m].params.levels)]
                     yield _one_row({**row, "residual": left.tobytes()}, batch.schema)
 
         return update
 
-    def level_sums(wanted: dict[int, tuple[Tree, list[int]]], share: int):
+    def level_sums(wanted: dict[int, tuple[Tree, list[int]]], turn: int, share: int):
         """Histograms of the open nodes, one row per model and feature."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,14 +355,17 @@ def _fit_in_passes(blocks: DataFrame, specs: Sequence[ModelSpec], first: list[St
                     left = np.frombuffer(row["residual"]).reshape(len(specs), -1)
                     for m, (tree, active) in wanted.items():
                         filled = _filled(codes, first[m].fills)
-                        node = tree.leaf_of(filled, specs[m].params.max_depth)
-                        found = histograms(filled, left[m], node, parts != specs[m].held_out, active)
+                        node = tree.leaf_of(filled, specs[m].params.levels)
+                        params = specs[m].params
+                        used = (parts != specs[m].held_out) & params.rows_of(turn, row["block"], len(node))
+                        seen = filled[params.features_of(turn, len(filled))]
+                        found = histograms(seen, left[m], node, used, active)
                         sums[m] = sums[m] + found if m in sums else found
             task = TaskContext.get().partitionId() % share
             for m, found in sums.items():
                 yield pa.RecordBatch.from_pydict({
                     "model": np.full(found.shape[1], m, dtype=np.int32),
-                    "feature": np.arange(found.shape[1], dtype=np.int32),
+                    "feature": specs[m].params.features_of(turn, n_features).astype(np.int32),
                     "share": np.full(found.shape[1], task, dtype=np.int32),
                     "sums": pa.array([found[:, f].tobytes() for f in range(found.shape[1])], pa.binary()),
                 })
@@ -354,14 +386,14 @@ def _fit_in_passes(blocks: DataFrame, specs: Sequence[ModelSpec], first: list[St
         found[:, 1] = table["feature"][0].as_py()
         return table.slice(0, 1).select(["model", "feature"]).append_column("sums", pa.array([found.tobytes()], pa.binary()))
 
-    share = max(1, math.isqrt(n_blocks))
+    share, n_features = max(1, math.isqrt(n_blocks)), len(first[0].fills)
     keyed = "model int, feature int, sums binary"
     current = blocks.withColumn("residual", F.lit(None).cast("binary")).mapInArrow(residuals(None), state).persist()
     for turn in range(max(s.params.max_iter for s in specs)):
         growths = {m: grow(s.params) for m, s in enumerate(specs) if turn < s.params.max_iter}
         wanted, grown = {m: next(g) for m, g in growths.items()}, {}
         while wanted:
-            sums = current.mapInArrow(level_sums(wanted, share), "model int, feature int, share int, sums binary")
+            sums = current.mapInArrow(level_sums(wanted, turn, share), "model int, feature int, share int, sums binary")
             if share > 1:
                 sums = sums.groupBy("model", "feature", "share").applyInArrow(merge, keyed)
             splits = sums.groupBy("model", "feature").applyInArrow(split, keyed).collect()
@@ -410,6 +442,7 @@ def fit_models(
     part: str = "part",
     key: str = "id",
     edges: list[np.ndarray] | None = None,
+    keep_trees: bool = True,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Fit every model of ``specs`` on ``rows`` and measure it inside and outside its held-out part.
@@ -417,7 +450,8 @@ def fit_models(
     ``part`` numbers the parts of the table. Rows lie in blocks by ``key``, so the
     same rows give the same models. ``edges`` are the bins to use, by default even
     quantiles of ``rows``. Returns one row per model, in the form that ``predict``
-    reads; an error over no rows is null.
+    reads; an error over no rows is null. A search that needs only the errors leaves
+    the trees where they were grown, with ``keep_trees=False``.
     """
     n_blocks = max(1, math.ceil(rows.count() / block_rows))
     narrow = rows.select(key, F.col(part).cast("int").alias("part"), F.col(target).cast("double").alias("target"),
@@ -432,7 +466,7 @@ def fit_models(
             return rows.sparkSession.createDataFrame([], MODEL_SCHEMA)
         first = starts(totals, specs)
         if n_blocks == 1:
-            fitted = _fit_side_by_side(blocks, specs, first)
+            fitted = _fit_side_by_side(blocks, specs, first, keep_trees)
         else:
             fitted = _fit_in_passes(blocks, specs, first, n_blocks)
     finally:
@@ -455,7 +489,7 @@ def fit_models(
                 t.feature[: t.nodes].tolist(),
                 [value_at(f, b) if f >= 0 else 0.0 for f, b in zip(t.feature[: t.nodes].tolist(), t.bin[: t.nodes].tolist())],
                 t.left[: t.nodes].tolist(), t.value[: t.nodes].tolist(),
-            ) for t in trees],
+            ) for t in trees if keep_trees],
         ))
     return rows.sparkSession.createDataFrame(out, MODEL_SCHEMA)
 

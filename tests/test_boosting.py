@@ -71,6 +71,18 @@ def test_blocks_passes_and_held_out_parts_agree(rows):
     assert len(whole[0].trees) == 3 and len(whole[4].trees) == 2
 
 
+def test_each_tree_sees_its_share_of_rows_and_features(rows):
+    params = BoostingParams(0.3, 6, 5, 8, subsample=0.5, colsample=0.34)
+    fitted, again = (b.fit_models(rows, [ModelSpec(params)], ["a", "b", "c"], "y").first() for _ in range(2))
+    assert fitted == again
+    used = [{f for f in t.feature if f >= 0} for t in fitted.trees]
+    assert all(len(u) == 1 for u in used) and set().union(*used) == {0, 1, 2}
+    assert 200 < params.rows_of(0, 0, 600).sum() < 400
+    few = BoostingParams(0.8, 6, 5, 2, subsample=0.5, colsample=0.67)
+    blocks = b.fit_models(rows, [ModelSpec(few)], ["a", "b", "c"], "y", block_rows=300).first()
+    assert len(blocks.trees) == 2 and all(len({f for f in t.feature if f >= 0}) <= 2 for t in blocks.trees)
+
+
 def test_saved_models_predict_what_was_measured(spark, rows, tmp_path):
     specs = [ModelSpec(SMALL, held_out=p) for p in range(4)]
     b.fit_models(rows, specs, ["a", "b", "c"], "y").write.parquet(str(tmp_path / "models"))

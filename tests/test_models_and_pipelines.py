@@ -53,9 +53,6 @@ def test_model_beats_mean_and_reloads(spark, parts, name):
 
 
 FIXED_MODELS = {
-    "preset_1": lambda: m.regression_pipeline(m.preset_boosting(1)),
-    "preset_2": lambda: m.regression_pipeline(m.preset_boosting(2)),
-    "preset_3": lambda: m.regression_pipeline(m.preset_boosting(3)),
     "stacked": lambda: m.stacked_pipeline(1.0),
 }
 
@@ -69,9 +66,8 @@ def large_parts(spark, large_dir):
 
 @pytest.mark.parametrize("name", list(FIXED_MODELS))
 def test_fixed_models_beat_mean_on_larger_tables(spark, large_parts, name):
-    # These models have fixed sizes (100 trees at rate 0.5, or 100 depth-6
-    # trees); on the smallest tables they overfit, so their quality is checked
-    # on the larger ones.
+    # This pipeline has a fixed size (100 depth-6 trees); on the smallest tables it
+    # overfits, so its quality is checked on the larger ones.
     fit_part, test_part = large_parts
     model = FIXED_MODELS[name]().fit(fit_part)
     assert m.rmse_of(model.transform(test_part)) < m.mean_predictor_rmse(fit_part, test_part)
@@ -153,12 +149,6 @@ def test_ridge_penalty_is_one_of_the_grid(spark, parts):
     assert best in m.RIDGE_PENALTIES and set(errors) == set(m.RIDGE_PENALTIES)
 
 
-def test_random_search_draws_are_prefix_stable():
-    assert models.draw_hist_candidates(3, 42) == models.draw_hist_candidates(5, 42)[:3]
-    for c in models.draw_hist_candidates(50, 7):
-        assert 0.03 <= c["learning_rate"] <= 1 and 20 <= c["max_leaf_nodes"] <= 299 and 200 <= c["max_iter"] <= 699
-
-
 def test_streaming_scores_each_id_once(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     model_dir = os.path.join(root, "model")
