@@ -117,16 +117,17 @@ def histograms(
     codes: np.ndarray, residual: np.ndarray, node: np.ndarray, used: np.ndarray, active: Sequence[int]
 ) -> np.ndarray:
     """Residual sums and row counts, ``[2, feature, active node, bin]``, over the rows in ``used``."""
-    slot = np.full(int(max(node.max(initial=0), max(active))) + 1, len(active))
+    slot = np.full(int(max(node.max(initial=0), max(active))) + 1, -1)
     slot[list(active)] = np.arange(len(active))
-    at = np.where(used, slot[node], len(active)) * BINS
-    size = (len(active) + 1) * BINS
+    at = np.where(used, slot[node], -1)
+    rows = np.flatnonzero(at >= 0)
+    at, residual, size = at[rows] * BINS, residual[rows], len(active) * BINS
     out = np.empty((2, len(codes), size))
-    for f, code in enumerate(codes):
+    for f, code in enumerate(codes[:, rows]):
         cell = at + code
         out[0, f] = np.bincount(cell, residual, size)
         out[1, f] = np.bincount(cell, minlength=size)
-    return out.reshape(2, len(codes), -1, BINS)[:, :, :-1]
+    return out.reshape(2, len(codes), -1, BINS)
 
 
 def best_splits(found: np.ndarray, params: BoostingParams) -> np.ndarray:
@@ -136,8 +137,11 @@ def best_splits(found: np.ndarray, params: BoostingParams) -> np.ndarray:
     left = left[:, :, :, :-1]
     (left_sum, left_n), (right_sum, right_n) = left, total - left
     allowed = (left_n >= params.min_samples_leaf) & (right_n >= params.min_samples_leaf)
+    # Only the allowed splits are weighed: with large leaves they are few.
+    at = np.nonzero(allowed)
     penalty = params.l2_regularization + 1e-12
-    gain = np.where(allowed, left_sum**2 / (left_n + penalty) + right_sum**2 / (right_n + penalty), -np.inf)
+    gain = np.full(allowed.shape, -np.inf)
+    gain[at] = left_sum[at] ** 2 / (left_n[at] + penalty) + right_sum[at] ** 2 / (right_n[at] + penalty)
     bins = gain.argmax(axis=2)
     by_feature = np.take_along_axis(gain, bins[:, :, None], axis=2)[:, :, 0]
     f, node = by_feature.argmax(axis=0), np.arange(gain.shape[1])
