@@ -9,6 +9,7 @@ from airlens.plans.sql import CALENDAR, CLEAN_READINGS, CLEAN_SCORING, with_ctes
 from airlens.schema import READINGS_TABLE_COLUMNS, SCORING_COLUMNS
 from airlens.session import new_output_dir
 from airlens.sources import holidays, observations
+from airlens.sources.delivered import read_delivered
 
 _READINGS_COLS = ", ".join(c for c, _ in READINGS_TABLE_COLUMNS)
 _SCORING_COLS = ", ".join(c for c, _ in SCORING_COLUMNS)
@@ -23,6 +24,17 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 INGEST_READINGS_SQL = with_ctes(CLEAN_READINGS) + f"SELECT {_READINGS_COLS} FROM clean"
 
 
+def import_csv_readings(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import labelled readings delivered as CSV into the clean table; returns the written table.
+
+    Lines that cannot be read are written, with their files, under ``out_dir/quarantine``.
+    """
+    out_dir = (out_dir or new_output_dir(spark, "imported-readings")).rstrip("/")
+    rows, broken = read_delivered(spark, csv_dir, READINGS_TABLE_COLUMNS)
+    broken.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return observations.write_clean_table(observations.clean_observations(rows), f"{out_dir}/readings")
+
+
 def ingest_scoring_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw rows to score and write them as Parquet; returns the written table."""
     out_dir = out_dir or new_output_dir(spark, "clean-scoring-rows")
