@@ -9,9 +9,10 @@ in and one out per step. Windows above their class's threshold are merged into
 spans of kind ``entropy``.
 
 The allow-list suppresses entropy spans only: strings without both a letter
-and a digit (plain words, numbers), UUIDs, and any text matching the caller's
-``allow`` pattern. Only the matching characters are passed over; what stands on
-either side of them is scanned. Spans already covered by a pattern span are not repeated.
+and a digit, UUIDs, any text matching the caller's ``allow`` pattern, and the
+words and numbers that make up addresses, file paths and titles. Only the
+matching characters are passed over; what stands on either side of them is
+scanned. Spans already covered by a pattern span are not repeated.
 
 Null and empty texts have no spans; repeated rows are scanned and returned
 like any other row; texts of any length are scanned whole.
@@ -46,6 +47,14 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8),
 )
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Parts of a candidate, and the runs of one kind of character in them. Words and numbers have long
+#: runs, ``WORD_RUN`` on average; the characters of a key change their kind every two or so, and
+#: every three or four if it has letters of one case only, for which ``ONE_CASE_RUN`` holds.
+PART = re.compile(r"[A-Za-z0-9]+")
+SAME_KIND = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+WORD_RUN = 3.5
+ONE_CASE_RUN = 5
+SEPARATORS = "+/_=-"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _TERM = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -92,6 +101,32 @@ def _not_allowed(word: str, allow: re.Pattern | None) -> Iterator[tuple[int, str
     yield at, word[at:]
 
 
+def _key_like(word: str) -> Iterator[tuple[int, str]]:
+    """Start and text of the stretches of ``word`` that are not made up of words and numbers.
+
+    A word of four letters or more ends a stretch. A shorter one may be
+    chance, as keys hold ``/``, ``+``, ``-`` and ``_`` too, though rarely.
+    Separators next to a stretch belong to it, the padding of base64 among them.
+    """
+    stretches, grows = [], False
+    for part in PART.finditer(word):
+        runs = len(SAME_KIND.findall(part[0]))
+        one_case = len(part[0]) >= WINDOW and part[0] in (part[0].lower(), part[0].upper())
+        if runs > 1 and len(part[0]) < (ONE_CASE_RUN if one_case else WORD_RUN) * runs:
+            if grows:
+                stretches[-1][1] = part.end()
+            else:
+                stretches.append([part.start(), part.end()])
+            grows = True
+        elif len(part[0]) >= WORD_RUN:
+            grows = False
+    for start, end in stretches:
+        separators = sum(not c.isalnum() for c in word[start:end])
+        if end - start >= WINDOW and 6 * separators <= end - start:
+            start = len(word[:start].rstrip(SEPARATORS))
+            yield start, word[start : end + len(word[end:]) - len(word[end:].lstrip(SEPARATORS))]
+
+
 def scan_text(text: str, allow: re.Pattern | None = None) -> list[tuple[str, int, int]]:
     """All spans ``(kind, start, end)`` of one text by start, then kind; ends are exclusive."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -101,9 +136,10 @@ def scan_text(text: str, allow: re.Pattern | None = None) -> list[tuple[str, int
     for m in CANDIDATE.finditer(text):
         if not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
             continue
-        for left, word in _not_allowed(m[0], allow):
+        stretches = [(a + b, key) for a, word in _not_allowed(m[0], allow) for b, key in _key_like(word)]
+        for left, key in stretches:
             for pattern, threshold in CLASSES:
-                for run in pattern.finditer(word):
+                for run in pattern.finditer(key):
                     if re.search(r"[0-9]", run[0]) and re.search(r"[A-Za-z]", run[0]):
                         at = m.start() + left + run.start()
                         extra += [(at + a, at + b) for a, b in high_entropy_runs(run[0], threshold)]
