@@ -96,22 +96,47 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     heads, firsts = np.unique(pair[places], return_index=True)
     index = {r: p.tolist() for r, p in zip(heads.tolist(), np.split(places, firsts[1:]))}
     queue = heads.tolist()
+
+    def next_merges(at: np.ndarray, rank: int) -> np.ndarray:
+        """Which of the places ``at`` merge before any pair of lower rank appears in their word.
+
+        From left to right, a merge uses up the next place if that overlaps it.
+        What stands behind a merge that gives rise to a lower rank has to wait.
+        """
+        number = np.arange(len(at))
+        overlaps = np.r_[False, after[at[:-1]] == at[1:]]
+        now = (number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0
+        own, merged = at[now], np.full(now.sum(), rank)
+        gone = after[own]
+        follows = np.r_[False, before[own[1:]] == gone[:-1]]
+        new = (
+            table.rank_of(np.where(follows, rank, symbols[before[own]]), merged),
+            table.rank_of(merged, symbols[after[gone]]),
+        )
+        lower = np.logical_or(*((r >= 0) & (r < rank) for r in new))
+        if lower.any():
+            earlier = np.cumsum(lower) - lower
+            starts = np.r_[True, word[own[1:]] != word[own[:-1]]]
+            now[now] = earlier == np.maximum.accumulate(np.where(starts, earlier, 0))
+        return now
+
     while queue:
         rank = heapq.heappop(queue)
         at = np.array(index.pop(rank))
         at = at[pair[at] == rank]  # a neighbour may have changed since the pair was noted
         if len(at) > 1:
-            at.sort()
-            own = word[at]
-            first = np.r_[True, own[1:] != own[:-1]]
-            if not first.all():  # one merge a word at a time, the leftmost first
-                index[rank] = at[~first].tolist()
-                heapq.heappush(queue, rank)
-                at = at[first]
+            at = np.unique(at)
+            if (word[at[1:]] == word[at[:-1]]).any():
+                now = next_merges(at, rank)
+                if not now.all():
+                    index[rank] = at[~now].tolist()
+                    heapq.heappush(queue, rank)
+                    at = at[now]
         gone = after[at]
-        right, left = after[gone], before[at]
+        right = after[gone]
         symbols[at], symbols[gone], pair[gone] = rank, -2, -1
         after[at], before[right] = right, at
+        left = before[at]
         touched = np.concatenate((left, at))
         new = table.rank_of(symbols[touched], symbols[np.concatenate((at, right))])
         pair[touched] = new

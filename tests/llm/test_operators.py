@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,19 @@ def test_merge_replay_encodes_like_tiktoken_and_decodes(docs, empty):
     assert byte_bpe.encode_texts(empty, path).count() == 0
 
 
+def test_long_words_encode_like_tiktoken_in_time():
+    with open(tokenizer_file(byte_bpe.RANKS_FILE), "rb") as file:
+        ranks = byte_bpe.parse_ranks(file.read())
+    own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    long = ["a" * 80_000, "ab" * 40_000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80_000))]
+    texts = long + ["".join(rng.choices(letters, k=rng.randrange(300))) for letters in ("ab", "aeinst", "-=*", "éaß ") * 200]
+    encoder, start = byte_bpe.BlockEncoder(ranks), time.monotonic()
+    coded = encoder.encode(texts)
+    assert time.monotonic() - start < 10
+    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [own.encode_ordinary(t) for t in texts]
+
+
 def test_packing_places_all_pieces_without_gaps(docs, empty):
     tokenizer = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER))
     rows = packing.pack_documents(docs, capacity=256).toPandas()
@@ -261,6 +275,34 @@ def test_keys_beside_allowed_text_are_found():
     assert found(f"sample-{key}", sample) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "https://example.org/2023/05/how-to-grow-tomatoes-quickly-in-pots",
+        "/home/user/projects/report-2023/final_version_02/summary-table-3.csv",
+        "covid-19-vaccination-campaign-schedule",
+        "ISBN-978-3-16-148410-0",
+    ],
+)
+def test_ordinary_names_are_no_secrets(text):
+    """The keys beside the names are made up for the test."""
+    assert secrets.scan_text(text) == []
+    for key in ("aB3dE5gH7jK9mN1pQ4sT6vW8", "wJ4lrXUtnF/K7MDqNG/bPxRf1CYz8Lp"):
+        assert [f"{text}/{key}"[s:e] for _, s, e in secrets.scan_text(f"{text}/{key}")] == [f"/{key}"]
+
+
+def test_entropy_runs_equal_the_entropy_of_every_window():
+    rng = random.Random(3)
+    for _ in range(50):
+        text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=rng.randrange(60)))
+        covered = set()
+        for i in range(len(text) - secrets.WINDOW + 1):
+            counts = Counter(text[i : i + secrets.WINDOW]).values()
+            if -sum(n / secrets.WINDOW * np.log2(n / secrets.WINDOW) for n in counts) >= 3.77:
+                covered.update(range(i, i + secrets.WINDOW))
+        assert {i for s, e in secrets.high_entropy_runs(text, 3.77) for i in range(s, e)} == covered
+
+
 def test_main_text_leaves_the_frame_of_a_page_out(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><header><h1>Site</h1></header>"
