@@ -1,13 +1,15 @@
 """Toxicity scores by weak supervision.
 
 Many cheap voters look at a text: lexicon voters (a built-in list of insults
-and terms mined from labelled rows), pattern voters (shouting, chains of
-exclamation marks) and the given label itself. A generative label model treats
-the votes as noisy signs of a hidden class: expectation-maximisation estimates
-how often each voter speaks in either class, and the covariance of votes within
-a class tells which voters repeat each other, so agreeing copies count once.
-The model's posterior labels train a linear classifier on the presence of
-terms, which then scores every text; labels are never an input of a score.
+and families of terms mined from labelled rows) and pattern voters (shouting,
+chains of exclamation marks). A generative label model treats their votes as
+noisy signs of a hidden class. The given labels calibrate it, as a first
+estimate of how often each voter speaks in either class, but have no vote:
+expectation-maximisation refines these accuracies from the votes alone. The
+correlation of votes within a class tells which voters repeat each other, so
+agreeing copies count once. The model's posterior labels train a linear
+classifier on the presence of terms, which then scores every text; labels are
+never an input of a score.
 
 Terms are lower-case words and their beginnings of ``PREFIXES`` letters, so a
 family of inflected or compound words counts as one term.
@@ -42,7 +44,9 @@ SAMPLE = 20_000
 LEAST_DOCUMENTS = 3
 LEAST_LOG_ODDS = 2.0
 TERMS = 1500
-VOTERS = 40
+VOTERS = 200
+#: Votes that correlate this much within a class repeat each other.
+COPIES = 0.7
 FOLDS = 5
 CACHED_WORDS = 300_000
 PATTERNS = {"<shouting>": re.compile(r"(?:\b[^\W\d_a-z]{3,}\b\W+){4}"), "<exclaiming>": re.compile(r"!{2,}")}
@@ -133,25 +137,30 @@ def mined_terms(sample: DataFrame) -> list[str]:
     return sorted(telling, key=lambda t: (-odds[t] * np.sqrt(in_toxic[t]), t))[:TERMS]
 
 
-def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """Probability of the hidden class for every row of 0/1 ``votes``.
+@dataclass
+class LabelModel:
+    """How often each voter speaks in the hidden class and outside it, and what a row's votes then say."""
+
+    in_class: np.ndarray
+    outside: np.ndarray
+    posterior: np.ndarray
+
 
-    Each round estimates, per class, how often every voter speaks (its
-    accuracy) and the votes' common covariance within the classes (their
-    correlations), and from both the posterior of each row.
-    """
-    belief = np.clip(start.astype(float), 0.02, 0.98)
+def fit_label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 6) -> LabelModel:
+    """Estimate voters and posteriors from 0/1 ``votes``; ``labels`` only calibrate the first round."""
+    belief = labels.astype(float)
     for _ in range(rounds):
-        share = np.clip(belief.mean(), 1e-3, 1 - 1e-3)
-        speaks = (belief @ votes + 0.1) / (belief.sum() + 1)
-        errs = ((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 1)
-        apart_1, apart_0 = votes - speaks, votes - errs
+        share = np.clip(belief.mean(), 1e-3, 0.5)
+        in_class = np.clip((belief @ votes + 0.05) / (belief.sum() + 0.5), 1e-4, 0.999)
+        outside = np.clip(((1 - belief) @ votes + 0.02) / ((1 - belief).sum() + 1), 1e-4, 0.999)
+        apart_1, apart_0 = votes - in_class, votes - outside
         within = (apart_1.T * belief) @ apart_1 + (apart_0.T * (1 - belief)) @ apart_0
-        within = within / len(votes) + 0.01 * np.eye(votes.shape[1])
-        weight = np.linalg.solve(within, speaks - errs)
-        bias = np.log(share / (1 - share)) - 0.5 * (speaks + errs) @ weight
-        belief = 1 / (1 + np.exp(-np.clip(votes @ weight + bias, -30, 30)))
-    return belief
+        spread = np.sqrt(np.diag(within) + 1e-9)
+        weight = 1 / np.maximum((within >= COPIES * np.outer(spread, spread)).sum(axis=1), 1)
+        spoken, silent = np.log(in_class / outside), np.log((1 - in_class) / (1 - outside))
+        total = votes @ (weight * (spoken - silent)) + weight @ silent + np.log(share / (1 - share))
+        belief = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+    return LabelModel(in_class, outside, belief)
 
 
 def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: int, steps: int = 400) -> np.ndarray:
@@ -193,13 +202,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE)
     rows = np.repeat(np.arange(len(seen)), seen["terms"].map(len))
     columns = np.concatenate([np.asarray(t, np.int64) for t in seen["terms"]])
 
-    voters = {place[t]: i for i, t in enumerate([*terms[:VOTERS], *PATTERNS])}
-    votes = np.zeros((len(seen), len(voters) + 2))
-    speaking = np.isin(columns, list(voters))
-    votes[rows[speaking], [voters[c] for c in columns[speaking].tolist()]] = 1
-    votes[rows[np.isin(columns, [place[t] for t in INSULTS])], -2] = 1
-    votes[:, -1] = toxic
-    target = label_posteriors(votes, toxic)
+    order = np.argsort(columns, kind="stable")
+    present_terms, firsts = np.unique(columns[order], return_index=True)
+    families: dict[bytes, int] = {}  # terms that stand in the same texts are one voter
+    for term, own in zip(present_terms.tolist(), np.split(rows[order], firsts[1:])):
+        families.setdefault(own.tobytes(), term)
+    chosen = dict.fromkeys([*sorted(families.values())[:VOTERS], *(place[p] for p in PATTERNS)])
+    voter = np.full(len(terms), -1)
+    voter[list(chosen)] = np.arange(len(chosen))
+    votes = np.zeros((len(seen), len(chosen) + 1))
+    speaking = voter[columns] >= 0
+    votes[rows[speaking], voter[columns[speaking]]] = 1
+    votes[rows[np.isin(columns, [place[t] for t in INSULTS])], -1] = 1
+    target = fit_label_model(votes, toxic).posterior
 
     weights = fit_linear(rows, columns, target, len(terms))
     return ToxicityModel(float(weights[-1]), {t: float(w) for t, w in zip(terms, weights) if abs(w) > 1e-3})

@@ -374,6 +374,20 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert area > 0.95 and scored.predicted[~toxic].mean() < 0.02
 
 
+def test_label_model_recovers_planted_voters():
+    """Twelve made-up voters of known accuracy, three copies of one, and labels of which a tenth is wrong."""
+    rng = np.random.default_rng(7)
+    hidden = rng.random(20_000) < 0.2
+    in_class, outside = np.linspace(0.4, 0.9, 12), np.linspace(0.02, 0.2, 12)
+    votes = rng.random((len(hidden), 12)) < np.where(hidden[:, None], in_class, outside)
+    votes = np.hstack([votes, votes[:, :1], votes[:, :1]]).astype(float)
+    labels = hidden ^ (rng.random(len(hidden)) < 0.1)
+    model = toxicity.fit_label_model(votes, labels)
+    assert np.abs(model.in_class[:12] - in_class).max() < 0.03
+    assert np.abs(model.outside[:12] - outside).max() < 0.03
+    assert ((model.posterior > 0.5) != hidden).mean() < 0.02 < (labels != hidden).mean()
+
+
 def test_toxicity_without_labels(docs, empty, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, none)
