@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -47,44 +48,75 @@ DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar "
     "navigation breadcrumb breadcrumbs sidebar complementary footer contentinfo cookie cookies consent gdpr notice "
     "notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social related "
-    "recommended comment comments disqus reply replies respond widget search pagination pager skip".split()
+    "recommended comment comments disqus reply replies respond responses widget search pagination pager skip".split()
 )
 #: Those of them that name long texts beside the article. Such an element wraps the article only if it
 #: holds nearly all high-ratio text.
 BESIDE_WORDS = frozenset(
-    "comment comments disqus reply replies respond related recommended cookie cookies consent gdpr".split()
+    "comment comments disqus reply replies respond responses related recommended cookie cookies consent gdpr".split()
 )
 NEARLY_ALL = 0.9
+#: Words that say where or how an element stands. ``comment-list`` is a list of comments, but
+#: ``notice-period`` may be any paragraph: each word of a name has to be from here or from above.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons center col column container content desktop "
+    "entry fixed form group header holder icon icons inner item items left link links list main media mobile module "
+    "outer page panel post posts results right row section side site slot sticky thread title top unit view wrap "
+    "wrapper zone".split()
+)
 #: A new element of the first kind ends an open one of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 SPACES = re.compile(r"\s+")
 HEADING = re.compile(r"h[1-6]")
-#: In the path of an element that is, or lies in, what the page itself names its article.
-NAMED = re.compile(r"/(article|main)\b")
+#: What a page itself names its article.
+NAMED = ("article", "main")
+#: Open elements that a later tag may end, and the elements that such a tag does not reach out of.
+ENDED_LATER = {"p": CONTAINERS, **dict.fromkeys(("li", "dt", "dd", "tr", "td", "th"), frozenset(("ul", "ol", "dl", "table")))}
+
+
+def telling_words(names: str) -> frozenset[str]:
+    """The words for elements without main text in names that consist of such and layout words."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        telling = words & DROPPED_WORDS
+        if telling and all(w in LAYOUT_WORDS or (len(w) < 3 and w != "no") for w in words - telling):
+            found |= telling
+    return frozenset(found)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "dropped", "marks")
+    """An open element; ``path`` numbers the tags above it, ``named`` says that it is in the page's article."""
+
+    __slots__ = ("tag", "parent", "path", "depth", "named", "dropped", "marks", "open")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool, mark: tuple[bool, str] | None = None):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.path = f"{parent.path}/{tag}" if parent else tag
+    def __init__(self, tag: str, parent: _Element | None, path: int, dropped: bool, mark: tuple[bool, int, str] | None = None):
+        self.tag, self.parent, self.path, self.dropped = tag, parent, path, dropped
+        self.depth = parent.depth + 1 if parent else 0
+        self.named = tag in NAMED or bool(parent and parent.named)
         self.marks = parent.marks if parent else ()
         if mark and mark not in self.marks:
             self.marks += (mark,)
+        self.open: dict[str, _Element] = parent.open if parent else {}
+        if any(tag in ENDED_LATER[t] for t in self.open):
+            self.open = {t: e for t, e in self.open.items() if tag not in ENDED_LATER[t]}
+        if tag in ENDED_LATER and tag not in ENDED_LATER[tag]:
+            self.open = {**self.open, tag: self}
 
 
 class _Blocks(HTMLParser):
     """Collects blocks outside dropped elements: the element and its ``(marks, text)`` pieces.
 
     ``marks`` name the forms and class-marked elements around a piece: whether
-    their words stand for text beside the article, and their path and words.
+    their words stand for text beside the article, their depth, and their path and words.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = _Element("", None, False)
+        self.at = _Element("", None, 0, False)
+        self.paths: dict[tuple[int, str], int] = {}
+        self.n_open: Counter[str] = Counter()
         self.blocks: list[tuple[_Element, list[tuple[tuple, str]]]] = []
         self.text: list[tuple[tuple, str]] = []
 
@@ -97,31 +129,33 @@ class _Blocks(HTMLParser):
         self.text = []
 
     def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or (tag == "header" and not NAMED.search(self.at.path)):
+        if tag in DROPPED or (tag == "header" and not self.at.named):
             return True
         if tag in ("html", "body", "article", "main") or not attrs:
             return False
         given = dict(attrs)
         return "hidden" in given or bool(re.search(r"display\s*:\s*none", given.get("style") or ""))
 
-    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, str] | None:
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, int, str] | None:
         if tag in ("html", "body", "article", "main"):
             return None
         given = dict(attrs)
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        words = DROPPED_WORDS.intersection(re.split(r"[^a-z]+", named))
+        words = telling_words(" ".join(given.get(k) or "" for k in ("class", "id", "role")))
         if not words and tag != "form":
             return None
-        return not BESIDE_WORDS.isdisjoint(words), f"{self.at.path}/{tag} {' '.join(sorted(words))}"
+        return not BESIDE_WORDS.isdisjoint(words), self.at.depth, f"{self.at.path}/{tag} {' '.join(sorted(words))}"
 
-    def close_open(self, tags: set[str], within: frozenset[str]) -> None:
-        """End the nearest open element of ``tags`` unless one of ``within`` stands between."""
-        element = self.at
-        while element.parent and element.tag not in within:
-            if element.tag in tags:
-                self.at = element.parent
-                return
-            element = element.parent
+    def leave(self, element: _Element) -> None:
+        """End ``element`` and all that is open inside it."""
+        while self.at is not element.parent:
+            self.n_open[self.at.tag] -= 1
+            self.at = self.at.parent
+
+    def close_open(self, tags: set[str]) -> None:
+        """End the nearest open element of ``tags`` that a new element ends."""
+        nearest = [self.at.open[tag] for tag in tags if tag in self.at.open]
+        if nearest:
+            self.leave(max(nearest, key=lambda e: e.depth))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -130,23 +164,26 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             if tag not in VOID:
-                self.close_open({"p"}, CONTAINERS)
+                self.close_open({"p"})
                 if tag in CLOSES:
-                    self.close_open(CLOSES[tag], frozenset(("ul", "ol", "dl", "table")))
+                    self.close_open(CLOSES[tag])
         if tag not in VOID:
             mark = self.mark(tag, attrs) if attrs or tag == "form" else None
-            self.at = _Element(tag, self.at, self.at.dropped or self.is_dropped(tag, attrs), mark)
+            path = self.paths.setdefault((self.at.path, tag), len(self.paths) + 1)
+            self.at = _Element(tag, self.at, path, self.at.dropped or self.is_dropped(tag, attrs), mark)
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.n_open[tag]:
+            return  # a stray end tag
         element = self.at
-        while element.parent and element.tag != tag:
+        while element.tag != tag:
             if tag in INLINE and element.tag not in INLINE:
-                return  # a stray end tag
+                return
             element = element.parent
-        if element.parent:
-            self.at = element.parent
+        self.leave(element)
 
     def handle_data(self, data: str) -> None:
         if data and not self.at.dropped:
@@ -166,9 +203,9 @@ def _unwanted(blocks: list[tuple[_Element, list[tuple[tuple, str]]]]) -> set:
     if not unwanted:
         return unwanted
     high = [blocks[i] for i in content_blocks(_without(blocks, set()))]
-    if any(NAMED.search(element.path) for element, _ in _without(blocks, unwanted)):
+    if any(element.named for element, _ in _without(blocks, unwanted)):
         # the page names its article and shows it, so only text in such elements can belong to it
-        high = [block for block in high if NAMED.search(block[0].path)]
+        high = [block for block in high if block[0].named]
     high = [(marks, len(text.strip())) for _, pieces in high for marks, text in pieces]
 
     def weights() -> tuple[int, dict]:
@@ -182,7 +219,7 @@ def _unwanted(blocks: list[tuple[_Element, list[tuple[tuple, str]]]]) -> set:
     beside = {mark for mark in unwanted if mark[0] and held.get(mark, 0) < NEARLY_ALL * total}
     high = [(marks, size) for marks, size in high if beside.isdisjoint(marks)]
     total, held = weights()
-    for mark in sorted(held, key=lambda m: (-held[m], len(m[1]))):
+    for mark in sorted(held, key=lambda m: (-held[m], m[1])):
         if 2 * sum(size for marks, size in high if unwanted.isdisjoint(marks)) >= total:
             break
         unwanted.discard(mark)
@@ -197,7 +234,7 @@ def _smoothed(values: list[float]) -> list[float]:
 
 def content_blocks(blocks: list[tuple[_Element, str]]) -> list[int]:
     """Positions of the blocks whose path has a fused ratio above the page's threshold."""
-    sums: dict[str, list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for element, text in blocks:
         own = sums.setdefault(element.path, [0, 0, 0])
         own[0] += len(text)
@@ -215,16 +252,19 @@ def content_blocks(blocks: list[tuple[_Element, str]]) -> list[int]:
 def _article(blocks: list[tuple[_Element, str]], chosen: list[int], share: float = 0.8) -> _Element:
     """The smallest container that holds at least ``share`` of the chosen text."""
     weight: dict[_Element, int] = {}
-    total = 0
     for i in chosen:
         element, text = blocks[i]
-        total += len(text)
-        while element:
-            weight[element] = weight.get(element, 0) + len(text)
+        weight[element] = weight.get(element, 0) + len(text)
+        while element.parent and element.parent not in weight:
             element = element.parent
+            weight[element] = 0
+    total = sum(weight.values())
+    for element in sorted(weight, key=lambda e: -e.depth):
+        if element.parent:
+            weight[element.parent] += weight[element]
     holders = [e for e, w in weight.items() if w >= share * total and (e.tag in CONTAINERS or not e.parent)]
-    named = [e for e in holders if e.tag in ("article", "main")]
-    return max(named or holders, key=lambda e: e.path.count("/"))
+    named = [e for e in holders if e.tag in NAMED]
+    return max(named or holders, key=lambda e: e.depth)
 
 
 def _extent(blocks: list[tuple[_Element, str]], chosen: list[int]) -> tuple[int, int]:
@@ -239,13 +279,18 @@ def _extent(blocks: list[tuple[_Element, str]], chosen: list[int]) -> tuple[int,
         around.add(element)
         element = element.parent
 
+    known: dict[_Element, _Element] = {element: element for element in around}
+
     def branch(element: _Element) -> _Element:
-        own = element
-        while element and element is not root:
-            if element.parent in around and element not in around:
-                return root if element.parent is root else element
-            element = element.parent
-        return element or own
+        passed = []
+        while element not in known:
+            passed.append(element)
+            if element.parent in around:
+                known[element] = root if element.parent is root else element
+            else:
+                element = element.parent
+        known.update(dict.fromkeys(passed, known[element]))
+        return known[element]
 
     branches = [branch(element) for element, _ in blocks]
     whole = {branches[i] for i in chosen if branches[i] not in around} | {root}

@@ -333,6 +333,24 @@ def test_wrappers_do_not_take_the_article_away(wrapper):
     assert ARTICLE_TEXT in text and "A reader" not in text and "Search" not in text
 
 
+@pytest.mark.parametrize(
+    ("name", "stays"),
+    [(n, True) for n in ("notice-period", "market-share", "search-results-explained", "social-history")]
+    + [(n, False) for n in ("ad", "ad-slot-300", "comment-list", "responses", "related-posts", "cookie-banner")],
+)
+def test_whole_names_mark_blocks(name, stays):
+    around = "<p>A paragraph of the article, which is long. It goes on, and on.</p>"
+    page = f'<article><h1>Title</h1>{around}<div class="{name}"><p>A block, named.</p></div>{around}</article>'
+    assert ("A block, named." in html_text.main_text(page)) == stays
+
+
+@pytest.mark.parametrize("page", ["<div>a word, " * 16_000, "<section>" * 16_000 + "</div>" * 16_000 + "word", "<p><b>a" * 16_000])
+def test_deep_pages_are_read_in_time(page):
+    start = time.monotonic()
+    assert html_text.main_text(page)
+    assert time.monotonic() - start < 10
+
+
 def test_article_in_several_elements_is_whole():
     long, short = "<p>" + "A long part, with much to say. " * 20 + "</p>", "<p>The other part, which is shorter, ends here.</p>"
     for page in (
