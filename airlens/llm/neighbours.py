@@ -15,8 +15,9 @@ hold a better one, and the query visits those in the same way.
 The tree's cuts are fitted on a hashed sample of about ``SAMPLE`` vectors; every vector is
 indexed. Cells with many vectors, equal ones among them, are searched in blocks
 of bounded size. Null and zero vectors, those with null or non-finite
-components and those of an unusual length take no part. With fewer candidates
-than asked for, all are returned; ties go to the smaller id.
+components, those of an unusual length and rows without an id take no part.
+Rows that repeat an id count once, with the smallest of their vectors. With
+fewer candidates than asked for, all are returned; ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -98,13 +99,15 @@ class ProjectionTree:
 
 
 def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``(vec_id, vector)`` of the rows that take part."""
+    """``(vec_id, vector)`` of the rows that take part, one for each id."""
     vector = F.col(vector_col).cast("array<double>")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     sound = ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")).where(sound)
+    rows = rows.where("vec_id is not null")
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    fitting = rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -175,13 +178,7 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = NEAR
     queries = placed.where(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("vector").alias("vector"), F.col("cell").alias("cell")
     )
-    parts = partitions_for(queries.count(), BLOCK_VECTORS)
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    stored = (
-        placed.join(F.broadcast(blocks), "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), "blocks").cast("int"))
-        .select("cell", "block", every(F.lit(parts)).alias("part"), "vec_id", "vector")
-    )
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         results = []
@@ -200,11 +197,20 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = NEAR
 
     def visit(asked: DataFrame) -> DataFrame:
         """Search the named cells for ``(query_id, vector, cell, floor)`` rows."""
+        asked = materialise(asked)
+        # a cell's vectors are copied once for each block of its own queries, and not at all without any
+        parts = F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts")
+        layout = F.broadcast(blocks.join(asked.groupBy("cell").agg(parts), "cell"))
         dealt = (
-            asked.join(F.broadcast(blocks), "cell")
-            .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+            asked.join(layout, "cell")
+            .withColumn("part", F.pmod(F.xxhash64("query_id"), "parts").cast("int"))
             .withColumn("block", every(F.col("blocks")))
         )
+        stored = (
+            placed.join(layout, "cell")
+            .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+            .select("cell", "block", every(F.col("parts")).alias("part"), "vec_id", "vector")
+        )
         keys = ["cell", "block", "part"]
         return dealt.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, FOUND)
 

@@ -382,6 +382,16 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert neighbours.nearest_by_inner_product(frame.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_are_one_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 7)  # several blocks of queries and vectors in each cell
+    own = np.random.default_rng(4).standard_normal((200, 8)).round(3)
+    rows = [(i, own[i].tolist()) for i in [*range(200), 0, 0, 20, 33, 33]] + [(None, own[0].tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_by_inner_product(frame, F.col("vec_id") % 5 == 0).toPandas()
+    assert len(got) == 40 * 20 and not got.duplicated(["query_id", "vec_id"]).any()
+    assert got.vec_id.notna().all() and (got.groupby("query_id")["rank"].max() == 20).all()
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
