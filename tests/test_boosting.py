@@ -103,3 +103,36 @@ def test_missing_columns_one_row_and_no_rows(spark, rows):
     one = b.fit_models(rows.limit(1), [ModelSpec(SMALL)], ["a", "b"], "y").first()
     assert (one.n_train, one.train_rmse) == (1, 0.0)
     assert b.fit_models(rows.limit(0), [ModelSpec(SMALL)], ["a", "b"], "y").count() == 0
+
+
+def test_only_the_smaller_of_two_children_is_counted():
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 200, size=(3, 900)).astype(np.uint8)
+    y = 3.0 * (codes[0] > 150) + (codes[1] > 40) + rng.normal(size=900)
+    y -= y.mean()
+    growth, used, node = b.grow(BoostingParams(0.5, 12, 5), np.arange(3)), np.ones(900, dtype=bool), np.zeros(900, dtype=int)
+    (tree, wanted), levels = next(growth), 0
+    with pytest.raises(StopIteration):
+        while True:
+            found = b.histograms(codes, y, node, used, wanted)
+            if levels:
+                assert found[1, 0].sum() <= 450
+            _, wanted = growth.send(found)
+            node, levels = tree.step(codes, node), levels + 1
+    leaf = tree.leaf_of(codes)
+    assert levels > 2 and len(np.unique(leaf)) == 12
+    for n in np.unique(leaf):
+        assert tree.value[n] == pytest.approx(0.5 * y[leaf == n].mean(), abs=1e-6)
+
+
+def test_passes_leave_no_query_plans_behind(spark, rows, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("each tree would add to the plan of the next")
+
+    plans = []
+    kept = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *a: plans.append(1) or kept(df, *a))
+    monkeypatch.setattr(type(rows), "checkpoint", refuse)
+    monkeypatch.setattr(b, "TREES_PER_CHECKPOINT", 2)
+    fitted = b.fit_models(rows, [ModelSpec(BoostingParams(0.5, 4, 5, 5))], ["a", "b", "c"], "y", block_rows=400).first()
+    assert len(fitted.trees) == 5 and len(plans) == 2
