@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from airlens.operators import quantiles
 from airlens.operators.quantiles import column_quantiles, exact_quantiles
 from airlens.operators.ranking import (
     holdout_split,
@@ -93,3 +95,21 @@ def test_stratified_split_quotas(spark):
         assert abs(grp.is_test.sum() - 0.1 * len(grp)) < 1
     q = largest_remainder_quotas([(1, 15), (2, 15)], 0.1)
     assert sum(q.values()) == 3
+
+
+def test_large_groups_keep_their_null_key(spark):
+    rows = [(g, float(v)) for g in ("a", None) for v in range(101)]
+    out = exact_quantiles(_values(spark, rows), ["g"], "v", [0.5], ["m"], max_values_per_task=7)
+    assert {r.g: (r.n, r.m) for r in out.collect()} == {"a": (101, 50.0), None: (101, 50.0)}
+
+
+def test_a_range_that_misses_its_quantile_does_not_matter(spark, monkeypatch):
+    sound = quantiles._ranges
+
+    def shifted(*args):
+        found = sound(*args)
+        return found if found is None else found.withColumns({"_from0": F.lit(90.0), "_to0": F.lit(95.0)})
+
+    monkeypatch.setattr(quantiles, "_ranges", shifted)
+    out = exact_quantiles(_values(spark, [("a", float(v)) for v in range(101)]), ["g"], "v", [0.5], ["m"])
+    assert [(r.n, r.m) for r in out.collect()] == [(101, 50.0)]
