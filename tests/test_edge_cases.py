@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions import calendar as cal
 from airlens.functions.cleaning import nan_to_null, tidy_place
-from airlens.functions.numeric import clip_negative, inverse_normal_cdf, round2
+from airlens.functions.numeric import clip_negative, inverse_normal_cdf, normal_quantiles, round2
 from airlens.operators import correlation, encoding, holidays, imputation, outliers, profile, trials
 from airlens.sources.holidays import flatten_holidays
 from airlens.sources.observations import clean_observations
@@ -158,6 +158,25 @@ def test_inverse_normal_cdf_matches_statistics(spark):
         assert z == pytest.approx(statistics.NormalDist().inv_cdf(p), abs=1e-9)
 
 
+def test_normal_quantiles_of_an_array():
+    ps = np.concatenate([[1e-7, 1 - 1e-7], np.linspace(0.001, 0.999, 999)])
+    want = np.array([statistics.NormalDist().inv_cdf(p) for p in ps])
+    assert np.abs(normal_quantiles(ps) - want).max() < 1e-9
+    assert np.isnan(normal_quantiles(np.array([np.nan])))[0]
+
+
+def test_normal_scores_of_many_columns_are_one_step(spark):
+    """The plan does not grow with the knots, and columns without any value stay empty."""
+    columns = [f"c{i}" for i in range(30)]
+    knots = {c: [[float(v) for v in range(500)], [v / 500 for v in range(500)], [(v + 1) / 500 for v in range(500)]]
+             for c in columns} | {"empty": None}
+    rows = spark.createDataFrame([tuple([249.5] * 30) + (None,)], ", ".join(f"{c} double" for c in knots))
+    scored = encoding.with_quantile_normal(rows, knots, "_z")
+    assert len(scored._jdf.queryExecution().optimizedPlan().toString()) < 50_000
+    row = scored.first()
+    assert {row[f"{c}_z"] for c in columns} == {0.0} and row.empty_z is None
+
+
 def test_quantile_normal_against_numpy(spark):
     rng = np.random.default_rng(7)
     train = pd.DataFrame({"x": rng.lognormal(size=3000)})
