@@ -136,3 +136,11 @@ def test_passes_leave_no_query_plans_behind(spark, rows, monkeypatch):
     monkeypatch.setattr(b, "TREES_PER_CHECKPOINT", 2)
     fitted = b.fit_models(rows, [ModelSpec(BoostingParams(0.5, 4, 5, 5))], ["a", "b", "c"], "y", block_rows=400).first()
     assert len(fitted.trees) == 5 and len(plans) == 2
+
+
+def test_many_models_share_one_copy_of_the_rows(spark):
+    block = spark.createDataFrame([(0, bytearray(b"codes"))], "block int, codes binary")
+    models = b._for_each_model(block, 7)
+    assert "Exchange RoundRobin" not in models._jdf.queryExecution().executedPlan().toString()
+    assert [len(rows) for rows in models.rdd.glom().collect()] == [1] * 7
+    assert sorted(r.model for r in models.collect()) == list(range(7))
