@@ -218,3 +218,9 @@ def test_fit_layout_follows_from_the_rows_alone(spark):
 def test_search_of_saved_folds_has_no_small_default_budget():
     with pytest.raises(TypeError, match="n_trials"):
         models.search_saved_folds(None, "folds")
+
+
+def test_forests_hold_few_split_statistics_per_task(spark):
+    """Each task that runs on an executor holds this much at a time."""
+    for forest in (m.random_forest(), m.extra_trees()):
+        assert forest.getMaxMemoryInMB() <= 256
