@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from airlens.operators import correlation, drift, imputation, ranking
@@ -32,6 +33,25 @@ def test_without_nulls_column_ranks_equal_ranks_within_pairs(spark, per_task):
     assert {(r.col_a, r.col_b): r.rho for r in got} == {k: pytest.approx(v) if v is not None else None for k, v in want.items()}
 
 
+@pytest.mark.parametrize("per_task", [40, 1_000_000])
+def test_ranks_within_pairs_come_from_one_shuffle_of_the_rows(spark, per_task):
+    rng = np.random.default_rng(3)
+    values = np.column_stack([
+        rng.normal(size=600), rng.integers(0, 4, 600), np.where(rng.random(600) < 0.4, np.inf, rng.normal(size=600)),
+    ])
+    values[rng.random(values.shape) < 0.3] = np.nan  # missing at random, so each pair has rows of its own
+    columns = ["a", "b", "c"]
+    df = spark.createDataFrame(pd.DataFrame(values, columns=columns))
+    found = correlation.spearman_pairs(df, correlation.lower_triangle(columns), max_values_per_task=per_task)
+    for r in found.collect():
+        both = pd.DataFrame(values, columns=columns)[[r.col_a, r.col_b]].dropna()
+        ranks = both.rank()
+        assert r.n_pairs == len(both)
+        assert r.rho == pytest.approx(np.corrcoef(ranks[r.col_a], ranks[r.col_b])[0, 1])
+    # Rows are not copied for every pair of columns.
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_distance_of_the_worked_example(spark):
     base = spark.createDataFrame([(1.0, None), (2.0, 1.0), (3.0, None)], "x double, gone double")
     other = spark.createDataFrame([(2.0, None), (3.0, None), (9.0, None), (None, None)], "x double, gone double")
