@@ -52,6 +52,15 @@ def test_ranks_within_pairs_come_from_one_shuffle_of_the_rows(spark, per_task):
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_column_ranks_need_no_key_and_share_out_a_frequent_value(spark):
+    rng = np.random.default_rng(6)
+    table = pd.DataFrame({"a": np.where(rng.random(500) < 0.6, 0.0, rng.normal(size=500)), "b": rng.normal(size=500)})
+    table.loc[rng.random(500) < 0.2, "b"] = np.nan
+    got = correlation.column_ranks(spark.createDataFrame(table), ["a", "b"], max_values_per_task=50).toPandas()
+    want = table.rank().sort_values(["a", "b"]).to_numpy()
+    np.testing.assert_allclose(got.sort_values(["a", "b"]).to_numpy(dtype=float), want)
+
+
 def test_distance_of_the_worked_example(spark):
     base = spark.createDataFrame([(1.0, None), (2.0, 1.0), (3.0, None)], "x double, gone double")
     other = spark.createDataFrame([(2.0, None), (3.0, None), (9.0, None), (None, None)], "x double, gone double")
