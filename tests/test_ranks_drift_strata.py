@@ -84,6 +84,18 @@ def test_distance_matches_both_distribution_functions(spark, per_task):
     assert drift.distribution_distance(frames[0], frames[0], ["x"]).first().distance == 0
 
 
+def test_only_ranges_that_can_hold_the_largest_gap_are_sorted(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    a, b = rng.normal(size=2000), rng.normal(1, 1, size=1500)
+    sorted_ranges = []
+    inside = drift._largest_inside
+    monkeypatch.setattr(drift, "_largest_inside", lambda blocks, ends, starts: sorted_ranges.extend(starts) or inside(blocks, ends, starts))
+    frames = [spark.createDataFrame([(float(v),) for v in values], "x double") for values in (a, b)]
+    found = drift.distribution_distance(*frames, ["x"], max_values_per_task=50).first()
+    assert found.distance == pytest.approx(max(abs((a <= x).mean() - (b <= x).mean()) for x in np.concatenate([a, b])))
+    assert 0 < len(sorted_ranges) < 20  # of 70
+
+
 def check_shares(rows: list, strata: list[str]) -> None:
     assert sum(r.is_test for r in rows) == math.ceil(0.1 * len(rows) - 1e-9)
     sizes, tests = Counter(), Counter()
